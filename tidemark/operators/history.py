@@ -202,7 +202,7 @@ def deleted_keys(
     )
 
 
-def _log_counts() -> list[Column]:
+def log_counts() -> list[Column]:
     t = F.col("_change_type")
     return [
         F.count_if(t == "insert").alias("inserts"),
@@ -220,7 +220,7 @@ def operation_log(feed: DataFrame, group_col: str = "batch_ts") -> DataFrame:
     """
     return (
         feed.groupBy("_commit_version", utc_text(group_col).alias("source_batch"))
-        .agg(*_log_counts(), F.max("_commit_timestamp").alias("logged_at"))
+        .agg(*log_counts(), F.max("_commit_timestamp").alias("logged_at"))
         .drop("_commit_version")
     )
 
@@ -231,7 +231,7 @@ def operation_log_by_commit(feed: DataFrame, sequence_col: str = "batch_ts") ->
         utc_text(
             F.coalesce(F.max(F.when(_is_upsert(), F.col(sequence_col))), F.max("_commit_timestamp"))
         ).alias("commit_batch"),
-        *_log_counts(),
+        *log_counts(),
         F.max("_commit_timestamp").alias("logged_at"),
     )
 

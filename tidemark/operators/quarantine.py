@@ -104,6 +104,7 @@ def quarantine_records(
     rules: Sequence[Rule] = DEFAULT_RULES,
     columns: Sequence[str] = PERSON_COLUMNS,
     site: str = "primary",
+    keep_batch_id: bool = False,
 ) -> DataFrame:
     """Quarantine records of every real batch, refused ones included.
 
@@ -122,4 +123,5 @@ def quarantine_records(
         batch_time("batch_id").alias("quarantine_timestamp"),
         *[F.coalesce(F.col(c), F.lit(MISSING)).alias(c) for c in LINEAGE_COLUMNS],
         "load_type",
+        *(["batch_id"] if keep_batch_id else []),
     )

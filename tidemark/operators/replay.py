@@ -29,6 +29,7 @@ from tidemark.operators.validate import real_batches, valid_rows
 
 BATCH_ORDER = "batch"
 ARRIVAL_ORDER = "arrival"
+GIVEN_ORDER = "given"
 
 
 @dataclass
@@ -44,7 +45,7 @@ class Replay:
         return self.rows.filter(F.col("end_ord").isNull()).select(*self.columns)
 
     def state_after(self, ord_value) -> DataFrame:
-        """The current table right after commit ``ord_value`` (0 is the starting table)."""
+        """The current table right after commit ``ord_value`` (``first_commit - 1`` is the start)."""
         k = F.lit(ord_value) if not hasattr(ord_value, "alias") else ord_value
         alive = (F.col("ord") <= k) & (F.col("end_ord").isNull() | (F.col("end_ord") > k))
         return self.rows.filter(alive).select(*self.columns)
@@ -60,7 +61,7 @@ class Replay:
             ),
             F.col("end_ord").alias("ord"),
         )
-        starting = r.filter(F.col("ord") > 0).select(
+        starting = r.filter(F.col("is_batch")).select(
             *self.columns,
             F.when(F.col("is_full") | ~F.col("alive_prev"), F.lit("insert"))
             .otherwise(F.lit("update_postimage"))
@@ -89,29 +90,37 @@ def replay_plan(
     rules: Sequence[Rule] = DEFAULT_RULES,
     threshold: float = DEFAULT_THRESHOLD,
     order: str = BATCH_ORDER,
+    positions: dict[str, int] | None = None,
+    first_commit: int = 1,
 ) -> DataFrame:
     """Accepted real batches in application order with commit numbers.
 
     Batch order sorts by batch id; arrival order by first ``landed_at``, ties by
-    batch id.  ``next_full`` is the number of the next accepted full load.
+    batch id; given order by ``positions`` (batch id to rank).  Commits are
+    numbered from ``first_commit``; ``next_full`` is the number of the next
+    accepted full load.
     """
     verdict = batch_quality_trend(landing, threshold, rules).filter(~F.col("refused"))
     if order == ARRIVAL_ORDER:
         verdict = verdict.join(batch_arrivals(landing).select("batch_id", "arrived_at"), "batch_id")
-        sort = [F.col("arrived_at"), F.col("batch_id")]
+        sort_key = F.col("arrived_at")
         ts = F.col("arrived_at")
     elif order == BATCH_ORDER:
-        sort = [F.col("batch_id")]
+        sort_key = F.col("batch_id")
+        ts = batch_time("batch_id")
+    elif order == GIVEN_ORDER:
+        ranks = F.create_map(*[x for b, p in (positions or {}).items() for x in (F.lit(b), F.lit(p))])
+        sort_key = ranks[F.col("batch_id")]
         ts = batch_time("batch_id")
     else:
-        raise ValueError(f"order must be {BATCH_ORDER!r} or {ARRIVAL_ORDER!r}")
+        raise ValueError(f"unknown order {order!r}")
     # The plan is one row per batch folder, so ordering it in one partition is cheap.
-    w = Window.orderBy(*sort)
+    w = Window.orderBy("sort_key", "batch_id")
     after = w.rowsBetween(1, Window.unboundedFollowing)
     full_ord = F.when(F.col("load_type") == "full", F.col("ord"))
     return (
-        verdict.select("batch_id", "load_type", ts.alias("commit_ts"), *sort[:1] if order == ARRIVAL_ORDER else [])
-        .withColumn("ord", F.row_number().over(w))
+        verdict.select("batch_id", "load_type", ts.alias("commit_ts"), sort_key.alias("sort_key"))
+        .withColumn("ord", F.row_number().over(w) + F.lit(first_commit - 1))
         .withColumn("next_full", F.min(full_ord).over(after))
         .withColumn("first_full", F.min(full_ord).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
         .select("batch_id", "load_type", "ord", "commit_ts", "next_full", "first_full")
@@ -125,6 +134,8 @@ def replay(
     rules: Sequence[Rule] = DEFAULT_RULES,
     threshold: float = DEFAULT_THRESHOLD,
     order: str = BATCH_ORDER,
+    positions: dict[str, int] | None = None,
+    first_commit: int = 1,
 ) -> Replay:
     """Replay every accepted real batch of ``landing`` onto ``start``.
 
@@ -134,17 +145,26 @@ def replay(
     """
     keys = list(keys)
     columns = list(start.columns)
-    plan = replay_plan(landing, rules, threshold, order).cache()
-    small_plan = broadcast_if_small(plan.select("batch_id", "ord", "load_type", "next_full"))
+    plan = replay_plan(landing, rules, threshold, order, positions, first_commit).cache()
+    small_plan = broadcast_if_small(
+        plan.select("batch_id", "ord", (F.col("load_type") == "full").alias("is_full"), "next_full")
+    )
     first_full = plan.select(F.min(F.when(F.col("load_type") == "full", F.col("ord")))).scalar()
 
     batch_rows = (
         valid_rows(real_batches(landing), rules)
         .join(small_plan, "batch_id")
-        .select(*columns, "ord", (F.col("load_type") == "full").alias("is_full"), F.col("next_full").alias("nf"))
+        .select(
+            *columns,
+            "ord",
+            "is_full",
+            F.col("next_full").alias("nf"),
+            F.lit(True).alias("is_batch"),
+        )
     )
     start_rows = start.select(
-        *columns, F.lit(0).alias("ord"), F.lit(False).alias("is_full"), first_full.alias("nf")
+        *columns, F.lit(first_commit - 1).alias("ord"), F.lit(False).alias("is_full"), first_full.alias("nf"),
+        F.lit(False).alias("is_batch"),
     )
     by_key = Window.partitionBy(*keys).orderBy("ord")
     later = by_key.rangeBetween(1, Window.unboundedFollowing)

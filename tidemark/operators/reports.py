@@ -135,3 +135,42 @@ def health_scorecard(current: DataFrame, history: DataFrame, quarantine: DataFra
         [(m3, "n", d3), (m4, "r", d4)],
     )
     return bronze.unionByName(silver).unionByName(quar)
+
+
+def reconcile(
+    current: DataFrame,
+    open_versions: DataFrame,
+    keys: Sequence[str] = ("id",),
+    payload: Sequence[str] = ("name", "age"),
+    order_col: str = "batch_ts",
+) -> DataFrame:
+    """Keys where the current table and the open history versions disagree (null-safe).
+
+    A key the current table holds twice is represented by its latest write.
+    """
+    keys, payload = list(keys), list(payload)
+    cur = current.groupBy(*keys).agg(F.max_by(F.struct(*payload), F.col(order_col)).alias("c"))
+    hist = open_versions.select(*keys, F.struct(*payload).alias("h"))
+    same = F.lit(True)
+    for c in payload:
+        same = same & F.col(f"c.{c}").eqNullSafe(F.col(f"h.{c}"))
+    return (
+        cur.join(hist, keys, "full_outer")
+        .filter(F.col("c").isNull() | F.col("h").isNull() | ~same)
+        .select(
+            *keys,
+            *[F.col(f"c.{c}").alias(f"current_{c}") for c in payload],
+            *[F.col(f"h.{c}").alias(f"history_{c}") for c in payload],
+        )
+    )
+
+
+def table_difference(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    """Rows in one table and not the other, with multiplicity, tagged by side."""
+    cols = left.columns
+    right = right.select(*cols)
+    return (
+        left.exceptAll(right)
+        .select(F.lit(left_name).alias("side"), *cols)
+        .unionByName(right.exceptAll(left).select(F.lit(right_name).alias("side"), *cols))
+    )

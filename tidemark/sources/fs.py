@@ -58,15 +58,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir`` (else the warehouse)."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs keep their state and checkpoints in that shared folder"
-        )
+        # Without a checkpoint folder, fall back to the session's warehouse, which a
+        # cluster places on shared storage.
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemark_state"
     return root.rstrip("/")
 
 
