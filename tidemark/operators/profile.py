@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.batch_ids import batch_time
 from tidemark.functions.rules import DEFAULT_RULES, Rule, bad_row, error_count
-from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators.validate import real_batches, valid_rows
 
 DEFAULT_THRESHOLD = 0.10
@@ -221,9 +220,8 @@ def batch_quality_trend(
             F.sum(error_count(rules)).cast("bigint").alias("errors"),
         )
     )
-    dups = broadcast_if_small(
-        repeated_ids(landing, rules).groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
-    )
+    # Both sides are per-batch aggregates, so the join moves one row per batch.
+    dups = repeated_ids(landing, rules).groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
     r = rate(F.col("bad_rows"), F.col("total_rows"))
     rep = F.coalesce(F.col("repeated_ids"), F.lit(0)).cast("bigint")
     return stats.join(dups, "batch_id", "left").select(

@@ -51,30 +51,34 @@ class Replay:
         return self.rows.filter(alive).select(*self.columns)
 
     def feed(self) -> DataFrame:
-        """The change feed: one commit per accepted batch, numbered from 1."""
-        commits = broadcast_if_small(self.plan.select("ord", "commit_ts"))
-        r = self.rows
-        ending = r.filter(F.col("end_ord").isNotNull()).select(
-            *self.columns,
-            F.when(F.col("end_ord") == F.col("nf"), F.lit("delete")).otherwise(F.lit("update_preimage")).alias(
-                "_change_type"
+        """The change feed: one commit per accepted batch.
+
+        Every stored row yields its events in one pass over the key-partitioned
+        rows: the event that ends it (a delete when a full load ends it, else a
+        pre-image) and, for batch rows, the event that wrote it (an insert, or
+        one post-image per old row it replaced).
+        """
+        commits = self.plan.select("ord", "commit_ts")
+
+        def event(kind, ord_col):
+            return F.struct(*[F.col(c) for c in self.columns], kind.alias("_change_type"), ord_col.alias("ord"))
+
+        fresh = F.col("is_full") | ~F.col("alive_prev")
+        ending = F.when(
+            F.col("end_ord").isNotNull(),
+            event(
+                F.when(F.col("end_ord") == F.col("nf"), F.lit("delete")).otherwise(F.lit("update_preimage")),
+                F.col("end_ord"),
             ),
-            F.col("end_ord").alias("ord"),
         )
-        starting = r.filter(F.col("is_batch")).select(
-            *self.columns,
-            F.when(F.col("is_full") | ~F.col("alive_prev"), F.lit("insert"))
-            .otherwise(F.lit("update_postimage"))
-            .alias("_change_type"),
-            "ord",
-            F.when(F.col("is_full") | ~F.col("alive_prev"), F.lit(1)).otherwise(F.col("prev_g")).alias("copies"),
+        starting = event(
+            F.when(fresh, F.lit("insert")).otherwise(F.lit("update_postimage")), F.col("ord")
         )
         # A key the starting table holds twice is matched twice: one post-image per old row.
-        starting = starting.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop(
-            "copies", "copy"
-        )
+        copies = F.when(~F.col("is_batch"), F.lit(0)).when(fresh, F.lit(1)).otherwise(F.col("prev_g")).cast("int")
+        events = F.concat(F.array_compact(F.array(ending)), F.array_repeat(starting, copies))
         return (
-            ending.unionByName(starting)
+            self.rows.select(F.inline(events))
             .join(commits, "ord")
             .select(
                 *self.columns,
@@ -92,15 +96,19 @@ def replay_plan(
     order: str = BATCH_ORDER,
     positions: dict[str, int] | None = None,
     first_commit: int = 1,
+    verdicts: DataFrame | None = None,
 ) -> DataFrame:
     """Accepted real batches in application order with commit numbers.
 
     Batch order sorts by batch id; arrival order by first ``landed_at``, ties by
     batch id; given order by ``positions`` (batch id to rank).  Commits are
     numbered from ``first_commit``; ``next_full`` is the number of the next
-    accepted full load.
+    accepted full load.  ``verdicts`` may pass an already computed
+    ``batch_quality_trend`` of ``landing``.
     """
-    verdict = batch_quality_trend(landing, threshold, rules).filter(~F.col("refused"))
+    if verdicts is None:
+        verdicts = batch_quality_trend(landing, threshold, rules)
+    verdict = verdicts.filter(~F.col("refused"))
     if order == ARRIVAL_ORDER:
         verdict = verdict.join(batch_arrivals(landing).select("batch_id", "arrived_at"), "batch_id")
         sort_key = F.col("arrived_at")
@@ -136,6 +144,7 @@ def replay(
     order: str = BATCH_ORDER,
     positions: dict[str, int] | None = None,
     first_commit: int = 1,
+    verdicts: DataFrame | None = None,
 ) -> Replay:
     """Replay every accepted real batch of ``landing`` onto ``start``.
 
@@ -145,10 +154,9 @@ def replay(
     """
     keys = list(keys)
     columns = list(start.columns)
-    plan = replay_plan(landing, rules, threshold, order, positions, first_commit).cache()
-    small_plan = broadcast_if_small(
-        plan.select("batch_id", "ord", (F.col("load_type") == "full").alias("is_full"), "next_full")
-    )
+    # The plan has one row per batch; it is fetched once, size-checked and broadcast.
+    plan = broadcast_if_small(replay_plan(landing, rules, threshold, order, positions, first_commit, verdicts))
+    small_plan = plan.select("batch_id", "ord", (F.col("load_type") == "full").alias("is_full"), "next_full")
     first_full = plan.select(F.min(F.when(F.col("load_type") == "full", F.col("ord")))).scalar()
 
     batch_rows = (

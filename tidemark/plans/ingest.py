@@ -79,10 +79,12 @@ def apply_landing(
     published = site.read_all_quarantine().filter(F.col("batch_id").isin(batch_ids))
     site.append_quarantine(published)
 
+    # One quality line per batch, fetched once: it drives the gate and the applied log.
+    trend = broadcast_if_small(batch_quality_trend(pending, threshold, rules))
     base = site.last_commit()
     start = site.current()
-    rp = replay(pending, start, site.keys, rules, threshold, order, first_commit=base + 1)
-    accepted = broadcast_if_small(rp.plan.select("batch_id"))
+    rp = replay(pending, start, site.keys, rules, threshold, order, first_commit=base + 1, verdicts=trend)
+    accepted = rp.plan.select("batch_id")
     clean = valid_rows(pending, rules).join(accepted, "batch_id").select(*start.columns, "batch_id")
     site.publish_clean(clean)
 
@@ -96,17 +98,15 @@ def apply_landing(
         rows.unpersist()
         committed = [r["ord"] for r in plan_rows]
 
-    verdicts = (
-        batch_quality_trend(pending, threshold, rules)
-        .join(rp.plan.select("batch_id", F.col("ord").cast("bigint").alias("commit_version")), "batch_id", "left")
-        .select(
-            "batch_id",
-            "load_type",
-            F.when(F.col("refused"), F.lit("refused")).otherwise(F.lit("applied")).alias("status"),
-            "commit_version",
-        )
+    verdicts = trend.join(
+        rp.plan.select("batch_id", F.col("ord").cast("bigint").alias("commit_version")), "batch_id", "left"
+    ).select(
+        "batch_id",
+        "load_type",
+        F.when(F.col("refused"), F.lit("refused")).otherwise(F.lit("applied")).alias("status"),
+        "commit_version",
     )
-    site.record_applied(verdicts)
+    site.record_applied(verdicts.coalesce(1))
     pending.unpersist()
     return IngestResult(site.applied().filter(F.col("batch_id").isin(batch_ids)), rp, committed)
 

@@ -79,8 +79,15 @@ def landing_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _replay(spark, tables_dir).feed()
 
 
+def _stored_landing_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """The replayed feed, stored per commit as a site keeps it, then read back."""
+    site = _site(spark, name)
+    site.write_feed(_replay(spark, tables_dir).feed())
+    return site.feed()
+
+
 def landing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return h.scd2_history(_replay(spark, tables_dir).feed())
+    return h.scd2_history(_stored_landing_feed(spark, tables_dir, "landing-history"))
 
 
 def landing_operation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +111,7 @@ def landing_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids where the arrival-order current table and batch-order open history disagree."""
     current = _replay(spark, tables_dir, ARRIVAL_ORDER).final()
-    history = h.active_versions(h.scd2_history(_replay(spark, tables_dir).feed()))
+    history = h.active_versions(h.scd2_history(_stored_landing_feed(spark, tables_dir, "reconcile")))
     return reports.reconcile(current, history)
 
 
