@@ -189,7 +189,20 @@ def rule_report(landing: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES) -> Da
 def repeated_ids(
     landing: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, key: str = "id"
 ) -> DataFrame:
-    """Per real batch, ids delivered by two or more valid rows."""
+    """Per real batch, ids delivered by two or more valid rows, with their copy count."""
+    return (
+        valid_rows(real_batches(landing), rules)
+        .filter(F.col(key).isNotNull())
+        .groupBy("batch_id", key)
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .filter(F.col("copies") > 1)
+    )
+
+
+def duplicate_keys_in_batch(
+    landing: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, key: str = "id"
+) -> DataFrame:
+    """Repeated ids per batch with the number of distinct row images among their copies."""
     rest = [c for c in ("name", "age", "batch_ts") if c in landing.columns and c != key]
     per_image = (
         valid_rows(real_batches(landing), rules)
@@ -199,7 +212,7 @@ def repeated_ids(
     )
     return (
         per_image.groupBy("batch_id", key)
-        .agg(F.sum("c").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
+        .agg(F.sum("c").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_rows"))
         .filter(F.col("copies") > 1)
     )
 

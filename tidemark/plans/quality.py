@@ -74,7 +74,7 @@ def batch_quality_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_keys_in_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile.repeated_ids(_landing(spark, tables_dir)).select("batch_id", "id", "copies", "distinct_rows")
+    return profile.duplicate_keys_in_batch(_landing(spark, tables_dir))
 
 
 def late_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
