@@ -137,7 +137,7 @@ def test_quarantine_and_scorecard(site):
 
 
 def test_operation_log_rows_per_commit(site, spark):
-    log = spark.read.parquet(site.history_paths()["oplog"])
+    log = spark.read.parquet(site.history_paths()["oplog"]).drop("_epoch")
     per_commit = Counter(r["_commit_version"] for r in log.collect())
     assert [per_commit[k] for k in range(1, 9)] == [1, 1, 2, 4, 1, 1, 4, 2]
     zero = log.filter("inserts = 0 AND updates = 0 AND deletes = 0").select("_commit_version").collect()

@@ -153,6 +153,26 @@ def scd2_tracked_columns(
     return _versions_from_events(events, keys, tracked, payload)
 
 
+def table_from_feed(
+    feed: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, columns: Sequence[str] = ("name", "age", "batch_ts")
+) -> DataFrame:
+    """The table a change feed leaves behind: per key, the row of the last commit touching it.
+
+    A key whose last commit only ended its row (a delete) is gone.
+    """
+    keys = list(keys)
+    last = F.max_by(
+        F.struct(*[F.col(c) for c in columns], _is_upsert().alias("_alive")),
+        F.struct(F.col("_commit_version"), _is_upsert()),
+    )
+    return (
+        feed.groupBy(*keys)
+        .agg(last.alias("r"))
+        .filter(F.col("r._alive"))
+        .select(*keys, *[F.col(f"r.{c}").alias(c) for c in columns])
+    )
+
+
 def active_versions(history: DataFrame) -> DataFrame:
     """Open versions: the current row of every live key."""
     return history.filter(F.col(END).isNull()).drop(END)

@@ -221,6 +221,7 @@ def batch_quality_trend(
     landing: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
     rules: Sequence[Rule] = DEFAULT_RULES,
+    key: str = "id",
 ) -> DataFrame:
     """One line per real batch: size, bad rows, errors, rate, repeated ids, verdict."""
     stats = (
@@ -234,7 +235,7 @@ def batch_quality_trend(
         )
     )
     # Both sides are per-batch aggregates, so the join moves one row per batch.
-    dups = repeated_ids(landing, rules).groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
+    dups = repeated_ids(landing, rules, key).groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
     r = rate(F.col("bad_rows"), F.col("total_rows"))
     rep = F.coalesce(F.col("repeated_ids"), F.lit(0)).cast("bigint")
     return stats.join(dups, "batch_id", "left").select(

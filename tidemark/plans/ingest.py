@@ -16,10 +16,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.batch_ids import is_batch_text
+from tidemark.functions.batch_ids import batch_time, is_batch_text
 from tidemark.functions.rules import DEFAULT_RULES, Rule
 from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators import history as h
+from tidemark.operators import loads
 from tidemark.operators.profile import DEFAULT_THRESHOLD, batch_quality_trend
 from tidemark.operators.quarantine import QUARANTINE_COLUMNS, quarantine_records
 from tidemark.operators.replay import BATCH_ORDER, GIVEN_ORDER, Replay, replay
@@ -205,6 +206,51 @@ def publish_landing(
     site.publish_clean(clean.select(*columns, "batch_id"))
 
 
+def replace_table(
+    site: Site,
+    batch: DataFrame,
+    rules: Sequence[Rule],
+    job_runs: DataFrame | None = None,
+    threshold: float = DEFAULT_THRESHOLD,
+) -> IngestResult:
+    """A full load of one batch whose columns may differ from the current table's.
+
+    The batch is validated with ``rules`` (written for its own columns),
+    quarantined, gated and published like any batch.  If accepted, its valid
+    rows become the table, columns included, and the commit's feed deletes
+    every old row in the old columns and inserts every new row in the new ones.
+    """
+    spark = site.spark
+    pending = _pending(site, batch)
+    ids = [r[0] for r in pending.select("batch_id", "load_type").distinct().collect()]
+    if not ids:
+        return IngestResult(site.applied().filter(F.lit(False)), None, [])
+    if len(ids) != 1:
+        raise ValueError("replace_table loads exactly one batch")
+    batch_id = ids[0]
+    columns = [c for c in pending.columns if c not in ("batch_id", "load_type", "landed_at")]
+    payload = [c for c in columns if c != "batch_ts"]
+    runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
+    site.publish_quarantine(quarantine_records(pending, runs, rules, payload, keep_batch_id=True))
+    site.append_quarantine(site.read_all_quarantine().filter(F.col("batch_id") == batch_id))
+    verdict = batch_quality_trend(pending, threshold, rules, site.keys[0]).first()
+    commit = site.last_commit() + 1
+    status, version = "refused", None
+    if not verdict["refused"]:
+        new = valid_rows(pending, rules).select(*columns)
+        site.publish_clean(new.withColumn("batch_id", F.lit(batch_id)))
+        clean = site.read_clean(batch_id, own_schema=True).select(*columns)
+        old = site.current()
+        site.write_feed(loads.changes_from_full_load(old, clean, commit, batch_time(F.lit(batch_id))))
+        site._write_snapshot(clean, commit, batch_id)
+        status, version = "applied", commit
+    verdicts = spark.createDataFrame(
+        [(batch_id, "full", status, version)], "batch_id string, load_type string, status string, commit_version bigint"
+    )
+    site.record_applied(verdicts)
+    return IngestResult(verdicts, None, [version] if version else [])
+
+
 def refresh_history_batch(site: Site) -> tuple[DataFrame, DataFrame]:
     """History and operation log of the site's whole feed, computed as one batch job."""
     feed = site.feed()

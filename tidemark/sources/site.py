@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import StructType
+
 from tidemark.operators.loads import FEED_DDL
 from tidemark.operators.quarantine import QUARANTINE_COLUMNS, QUARANTINE_DDL
 from tidemark.sources import fs
@@ -36,6 +38,7 @@ from tidemark.sources import fs
 CURRENT_DDL = "id bigint, name string, age bigint, batch_ts timestamp"
 APPLIED_DDL = "batch_id string, load_type string, status string, commit_version bigint"
 INITIAL = "initial"
+FEED_META = ("_change_type", "_commit_version", "_commit_timestamp")
 
 
 def _snapshot_name(commit: int, batch_id: str) -> str:
@@ -93,16 +96,22 @@ class Site:
         return self.snapshot(*snaps[-1])
 
     def snapshot(self, commit: int, batch_id: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path("current", _snapshot_name(commit, batch_id)))
+        """One snapshot, with the columns it was written with (a full load may change them)."""
+        return self.spark.read.parquet(self.path("current", _snapshot_name(commit, batch_id)))
 
     def has_current(self) -> bool:
         return bool(self.snapshots())
 
     def bootstrap(self, table: DataFrame) -> None:
-        """Start the site from an existing current table (commit 0, no feed)."""
+        """Start the site from an existing current table.
+
+        Its snapshot takes the number of the newest feed commit already in place
+        (0 with no feed), so the next load commits after it.
+        """
         if self.has_current():
             return
-        self._write_snapshot(table, 0, INITIAL)
+        versions = self.feed_versions()
+        self._write_snapshot(table, versions[-1] if versions else 0, INITIAL)
 
     def _write_snapshot(self, table: DataFrame, commit: int, batch_id: str) -> None:
         dst = self.path("current", _snapshot_name(commit, batch_id))
@@ -126,11 +135,25 @@ class Site:
                 out.append(int(name.split("=", 1)[1]))
         return sorted(out)
 
-    def feed(self) -> DataFrame:
+    def feed_schema(self) -> StructType:
+        """The feed's columns: the union of every commit's columns, ``_commit_version`` bigint.
+
+        After a full load that changes the table's columns, old commits read the new
+        columns as null and new commits the dropped ones as null.
+        """
+        if not self.feed_versions():
+            return StructType.fromDDL(FEED_DDL)
+        merged = self.spark.read.option("mergeSchema", "true").parquet(self.feed_root).schema
+        data = [f for f in merged.fields if f.name not in FEED_META]
+        meta = StructType.fromDDL(FEED_DDL)
+        return StructType(data + [meta[name] for name in FEED_META])
+
+    def feed(self, schema: StructType | None = None) -> DataFrame:
         """The whole change feed, read with its declared schema."""
+        schema = schema or self.feed_schema()
         if not self.feed_versions():
-            return self.spark.createDataFrame([], FEED_DDL)
-        return self.spark.read.schema(FEED_DDL).parquet(self.feed_root)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.feed_root).select(*schema.fieldNames())
 
     def write_feed(self, feed: DataFrame) -> list[int]:
         """Add commits to the feed, one folder per ``_commit_version``.
@@ -198,7 +221,7 @@ class Site:
     def has_clean(self, batch_id: str) -> bool:
         return fs.exists(self.spark, self._batch_folder("clean", batch_id))
 
-    def read_clean(self, batch_id: str | None = None) -> DataFrame:
+    def read_clean(self, batch_id: str | None = None, own_schema: bool = False) -> DataFrame:
         """Published clean rows of one batch (newest if blank); missing is an error."""
         if not batch_id:
             ids = self.clean_ids()
@@ -207,7 +230,10 @@ class Site:
             batch_id = ids[-1]
         if not self.has_clean(batch_id):
             raise FileNotFoundError(f"no published clean batch {batch_id!r}")
-        return self.spark.read.schema(self.schema).parquet(self._batch_folder("clean", batch_id))
+        folder = self._batch_folder("clean", batch_id)
+        if own_schema:
+            return self.spark.read.parquet(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def read_all_clean(self) -> DataFrame:
         """Every published clean batch with its ``batch_id``."""

@@ -12,6 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tidemark.functions.batch_ids import utc_text
 from tidemark.functions.rules import DEFAULT_RULES, Rule, bad_row
@@ -37,16 +38,20 @@ def _run(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None
     query.awaitTermination()
 
 
-def feed_stream(spark: SparkSession, feed_root: str, max_files: int | None = None) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, feed_root: str, max_files: int | None = None, schema: StructType | None = None
+) -> DataFrame:
     """The change feed as a stream, with its declared schema (``_commit_version`` stays bigint).
 
     Commit folders are moved into place whole, so a micro-batch never holds
-    part of a commit.
+    part of a commit.  The schema is fixed when the stream starts; after a full
+    load changes the table's columns, restart with the site's new feed schema.
     """
-    reader = spark.readStream.schema(FEED_DDL)
+    schema = schema or StructType.fromDDL(FEED_DDL)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(feed_root).select(*FEED_COLUMNS)
+    return reader.parquet(feed_root).select(*schema.fieldNames())
 
 
 def copy_feed(spark: SparkSession, feed_root: str, out: str, checkpoint: str) -> DataFrame:
@@ -85,20 +90,24 @@ def update_history(
     the buckets its keys fall in, from the retained feed up to its newest
     commit (a late commit needs the no-op upserts and deletes that history has
     already dropped), and replaces exactly those bucket folders.  The log is kept
-    per commit and each micro-batch replaces its commits' folders, so counts
+    per micro-batch and a retried micro-batch replaces its own folder, so counts
     never inflate.  The checkpoint advances only after both writes.
     """
     spark = site.spark
     paths = site.history_paths()
     keys, payload = list(keys), list(payload)
+    schema = site.feed_schema()
 
-    def fold(batch: DataFrame, _epoch: int) -> None:
-        stats = batch.agg(F.max("_commit_version").alias("v")).first()
+    def fold(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        stats = batch.agg(
+            F.max("_commit_version").alias("v"), F.collect_set(_bucket(keys, buckets)).alias("b")
+        ).first()
         if stats is None or stats["v"] is None:
+            batch.unpersist()
             return
-        touched = [r[0] for r in batch.select(_bucket(keys, buckets)).distinct().collect()]
-        feed = site.feed().filter(F.col("_commit_version") <= stats["v"])
-        scope = feed.filter(_bucket(keys, buckets).isin(touched))
+        feed = site.feed(schema).filter(F.col("_commit_version") <= stats["v"])
+        scope = feed.filter(_bucket(keys, buckets).isin(stats["b"]))
         hist = h.scd2_history(scope, keys, payload).withColumn("_bucket", _bucket(keys, buckets))
         (
             hist.repartition("_bucket")
@@ -107,17 +116,22 @@ def update_history(
             .partitionBy("_bucket")
             .parquet(paths["history"])
         )
+        # One log folder per micro-batch: a retried micro-batch has the same epoch and
+        # the same commits, so it replaces its own folder and counts never inflate.
         log = batch.groupBy("_commit_version", utc_text("batch_ts").alias("source_batch")).agg(
             *h.log_counts(), F.max("_commit_timestamp").alias("logged_at")
         )
         (
-            log.write.mode("overwrite")
+            log.withColumn("_epoch", F.lit(epoch))
+            .coalesce(1)
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_commit_version")
+            .partitionBy("_epoch")
             .parquet(paths["oplog"])
         )
+        batch.unpersist()
 
-    _run(feed_stream(spark, site.feed_root, max_files), paths["checkpoint"], fold)
+    _run(feed_stream(spark, site.feed_root, max_files, schema), paths["checkpoint"], fold)
     return paths
 
 
@@ -135,9 +149,9 @@ def read_operation_log(site: Site) -> DataFrame:
     if not _exists(site, paths["oplog"]):
         return site.spark.createDataFrame([], schema)
     return (
-        site.spark.read.schema(f"{schema}, _commit_version bigint")
+        site.spark.read.schema(f"_commit_version bigint, {schema}, _epoch bigint")
         .parquet(paths["oplog"])
-        .drop("_commit_version")
+        .drop("_commit_version", "_epoch")
     )
 
 
