@@ -109,3 +109,17 @@ def test_missing_quarantine_folder_reads_empty(spark):
     assert site.quarantine_table().count() == 0
     with pytest.raises(FileNotFoundError):
         site.read_clean("20240101000000")
+
+
+def test_pipeline_run_reports_a_consistent_scorecard(spark, tables):
+    from tidemark.plans.ingest import run_pipeline
+
+    site = Site(spark, tempfile.mkdtemp(prefix="site-"))
+    site.bootstrap(read_table(spark, tables, "bronze_current"))
+    zone = TableLandingZone(read_table(spark, tables, "landing"))
+    out = tempfile.mkdtemp(prefix="reports-")
+    card = {r["metric"]: r["value"] for r in run_pipeline(site, zone, "partial", reports_dir=out).collect()}
+    assert len(card) == 5
+    assert card["Bronze active records"] == site.current().count()
+    assert card["Total quarantine errors"] == site.quarantine_table().count()
+    assert spark.read.parquet(f"{out}/errors_by_rule").count() == card["Distinct rules triggered"]

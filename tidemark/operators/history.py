@@ -23,8 +23,6 @@ from tidemark.functions.batch_ids import utc_text
 from tidemark.functions.sizing import broadcast_if_small
 
 UPSERT_TYPES = ("insert", "update_postimage")
-ENDING_TYPES = ("delete", "update_preimage")
-FEED_META = ("_change_type", "_commit_version", "_commit_timestamp")
 START, END = "__START_AT", "__END_AT"
 
 DEFAULT_KEYS: tuple[str, ...] = ("id",)

@@ -251,7 +251,30 @@ def replace_table(
     return IngestResult(verdicts, None, [version] if version else [])
 
 
-def refresh_history_batch(site: Site) -> tuple[DataFrame, DataFrame]:
-    """History and operation log of the site's whole feed, computed as one batch job."""
-    feed = site.feed()
-    return h.scd2_history(feed, site.keys), h.operation_log(feed)
+def run_pipeline(
+    site: Site,
+    zone,
+    load_type: str,
+    job_runs: DataFrame | None = None,
+    batch_id: str | None = None,
+    reports_dir: str | None = None,
+) -> DataFrame:
+    """One scheduled pipeline run: load the newest batch, update history, then report.
+
+    Several loads may be stacked before one history update; the history job
+    picks up every commit not yet processed.  Returns the health scorecard.
+    """
+    from tidemark.operators import reports
+    from tidemark.streaming import jobs as streams
+
+    run_newest_batch(site, zone, load_type, job_runs, batch_id)
+    streams.update_history(site)
+    history = streams.read_history(site)
+    quarantine = site.quarantine_table()
+    if reports_dir:
+        reports.errors_by_rule(quarantine).write.mode("overwrite").parquet(f"{reports_dir}/errors_by_rule")
+        reports.errors_by_run(quarantine).write.mode("overwrite").parquet(f"{reports_dir}/errors_by_run")
+        reports.ordered_log(streams.read_operation_log(site)).write.mode("overwrite").parquet(
+            f"{reports_dir}/operation_log"
+        )
+    return reports.health_scorecard(site.current(), history, quarantine)

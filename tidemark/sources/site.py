@@ -175,12 +175,6 @@ class Site:
         fs.remove_own(self.spark, staging)
         return moved
 
-    def commit(self, table: DataFrame, feed: DataFrame | None, batch_id: str, commit: int) -> None:
-        """Feed first, snapshot last: a snapshot in place means the commit is complete."""
-        if feed is not None:
-            self.write_feed(feed)
-        self._write_snapshot(table, commit, batch_id)
-
     # -- applied batches ---------------------------------------------------
     def applied(self) -> DataFrame:
         if not fs.exists(self.spark, self.path("applied")):
