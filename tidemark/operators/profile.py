@@ -223,30 +223,40 @@ def batch_quality_trend(
     rules: Sequence[Rule] = DEFAULT_RULES,
     key: str = "id",
 ) -> DataFrame:
-    """One line per real batch: size, bad rows, errors, rate, repeated ids, verdict."""
-    stats = (
+    """One line per real batch: size, bad rows, errors, rate, repeated ids, verdict.
+
+    One scan: rows are first counted per batch and key (map-side combined), and
+    every per-batch figure, repeated keys included, is summed from those counts.
+    """
+    bad = bad_row(rules)
+    per_key = (
         real_batches(landing)
-        .groupBy("batch_id")
+        .groupBy("batch_id", key)
         .agg(
             F.min("load_type").alias("load_type"),
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(bad_row(rules)).alias("bad_rows"),
-            F.sum(error_count(rules)).cast("bigint").alias("errors"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(bad).alias("bad"),
+            F.sum(error_count(rules)).alias("errs"),
         )
     )
-    # Both sides are per-batch aggregates, so the join moves one row per batch.
-    dups = repeated_ids(landing, rules, key).groupBy("batch_id").agg(F.count(F.lit(1)).alias("repeated_ids"))
+    repeated = F.col(key).isNotNull() & (F.col("n") - F.col("bad") > 1)
+    stats = per_key.groupBy("batch_id").agg(
+        F.min("load_type").alias("load_type"),
+        F.sum("n").cast("bigint").alias("total_rows"),
+        F.sum("bad").cast("bigint").alias("bad_rows"),
+        F.sum("errs").cast("bigint").alias("errors"),
+        F.count_if(repeated).alias("repeated_ids"),
+    )
     r = rate(F.col("bad_rows"), F.col("total_rows"))
-    rep = F.coalesce(F.col("repeated_ids"), F.lit(0)).cast("bigint")
-    return stats.join(dups, "batch_id", "left").select(
+    return stats.select(
         "batch_id",
         "load_type",
         "total_rows",
         "bad_rows",
         "errors",
         r.alias("quarantine_rate"),
-        rep.alias("repeated_ids"),
-        ((r > F.lit(threshold)) | (rep > 0)).alias("refused"),
+        "repeated_ids",
+        ((r > F.lit(threshold)) | (F.col("repeated_ids") > 0)).alias("refused"),
     )
 
 

@@ -163,7 +163,10 @@ class Site:
         a retried write must not give a stream new files to count twice.
         """
         staging = self.path("_staging", uuid.uuid4().hex)
-        feed.write.mode("overwrite").partitionBy("_commit_version").parquet(staging)
+        # Range-partition by commit and key: each task then writes into one or two
+        # commit folders, instead of every task writing a file into every commit.
+        clustered = feed.repartitionByRange("_commit_version", *[k for k in self.keys if k in feed.columns])
+        clustered.write.mode("overwrite").partitionBy("_commit_version").parquet(staging)
         existing = set(self.feed_versions())
         moved = []
         for name in sorted(fs.list_dirs(self.spark, staging), key=lambda n: int(n.split("=", 1)[1])):
