@@ -124,6 +124,13 @@ def _versions_from_events(
     )
 
 
+def versions_from_events(
+    events: DataFrame, keys: Sequence[str] = DEFAULT_KEYS, payload: Sequence[str] = DEFAULT_PAYLOAD
+) -> DataFrame:
+    """SCD2 rows from ``classify_changes`` output, every payload column tracked."""
+    return _versions_from_events(events, keys, payload, payload)
+
+
 def scd2_history(
     feed: DataFrame,
     keys: Sequence[str] = DEFAULT_KEYS,

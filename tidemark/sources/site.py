@@ -275,5 +275,6 @@ class Site:
         return {
             "history": self.path("history", f"g{g}"),
             "oplog": self.path("oplog", f"g{g}"),
+            "state": self.path("history_state", f"g{g}"),
             "checkpoint": self.path("_checkpoints", f"g{g}", "history"),
         }

@@ -8,6 +8,7 @@ retried micro-batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from tidemark.functions.batch_ids import utc_text
 from tidemark.functions.rules import DEFAULT_RULES, Rule, bad_row
 from tidemark.operators import history as h
+from tidemark.operators.history_fold import fold_commits, state_from_events
 from tidemark.operators.loads import FEED_DDL
 from tidemark.operators.profile import DEFAULT_THRESHOLD, rate
 from tidemark.operators.validate import real_batches
@@ -77,6 +79,35 @@ def _bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _replace_buckets(site: Site, rows: DataFrame, path: str) -> None:
+    """Replace the ``_bucket`` folders present in ``rows`` under ``path``.
+
+    ``rows`` is derived from the same folders, and Spark does not overwrite a
+    path it reads in the same plan, so the new contents are written to a
+    staging folder first and copied in from there.
+    """
+    if not fs.exists(site.spark, path):
+        rows.repartition("_bucket").write.partitionBy("_bucket").parquet(path)
+        return
+    staging = site.path("_staging", uuid.uuid4().hex)
+    rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(staging)
+    (
+        site.spark.read.schema(rows.schema)
+        .parquet(staging)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_bucket")
+        .parquet(path)
+    )
+    fs.remove_own(site.spark, staging)
+
+
+def _stored(site: Site, path: str, schema: StructType) -> DataFrame:
+    if not fs.exists(site.spark, path):
+        return site.spark.createDataFrame([], schema)
+    return site.spark.read.schema(schema).parquet(path)
+
+
 def update_history(
     site: Site,
     keys: Sequence[str] = ("id",),
@@ -86,17 +117,29 @@ def update_history(
 ) -> dict[str, str]:
     """Fold the feed commits not yet processed into history and the operation log.
 
-    History is stored in hash buckets of the key.  A micro-batch recomputes only
-    the buckets its keys fall in, from the retained feed up to its newest
-    commit (a late commit needs the no-op upserts and deletes that history has
-    already dropped), and replaces exactly those bucket folders.  The log is kept
+    History and a per-key state table are stored in hash buckets of the key.  A
+    micro-batch folds its commits with ``fold_commits``: keys whose new events
+    all come after their last event are updated from the state alone; keys
+    with late events are recomputed from their own rows of the retained feed.
+    Only the buckets the micro-batch touches are rewritten.  The log is kept
     per micro-batch and a retried micro-batch replaces its own folder, so counts
-    never inflate.  The checkpoint advances only after both writes.
+    never inflate.  The checkpoint advances only after every write.
     """
     spark = site.spark
     paths = site.history_paths()
     keys, payload = list(keys), list(payload)
     schema = site.feed_schema()
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    cols = ", ".join(f"{c} {types[c]}" for c in [*keys, *payload])
+    hist_schema = StructType.fromDDL(f"{cols}, {h.START} timestamp, {h.END} timestamp, _bucket int")
+    state_schema = StructType.fromDDL(
+        ", ".join(
+            [f"{k} {types[k]}" for k in keys]
+            + ["last_seq timestamp", "last_ends boolean"]
+            + [f"{c} {types[c]}" for c in payload]
+            + ["open_start timestamp", "_bucket int"]
+        )
+    )
 
     def fold(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -106,16 +149,28 @@ def update_history(
         if stats is None or stats["v"] is None:
             batch.unpersist()
             return
-        feed = site.feed(schema).filter(F.col("_commit_version") <= stats["v"])
-        scope = feed.filter(_bucket(keys, buckets).isin(stats["b"]))
-        hist = h.scd2_history(scope, keys, payload).withColumn("_bucket", _bucket(keys, buckets))
-        (
-            hist.repartition("_bucket")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_bucket")
-            .parquet(paths["history"])
-        )
+        bucket = _bucket(keys, buckets).alias("_bucket")
+        if not fs.exists(spark, paths["state"]):
+            # First run of this generation: every key is new, so the fold is a plain build.
+            events = h.classify_changes(batch, keys, payload).persist()
+            _replace_buckets(site, h.versions_from_events(events, keys, payload).select("*", bucket), paths["history"])
+            _replace_buckets(site, state_from_events(events, keys, payload).select("*", bucket), paths["state"])
+            events.unpersist()
+        else:
+            in_touched = F.col("_bucket").isin(stats["b"])
+            old_history = _stored(site, paths["history"], hist_schema).filter(in_touched)
+            old_state = _stored(site, paths["state"], state_schema).filter(in_touched)
+            feed = site.feed(schema).filter(F.col("_commit_version") <= stats["v"])
+            result = fold_commits(batch, feed, old_history.drop("_bucket"), old_state.drop("_bucket"), keys, payload)
+            new_history = old_history.join(result.touched, keys, "left_anti").unionByName(
+                result.history.select("*", bucket)
+            )
+            new_state = old_state.join(result.touched, keys, "left_anti").unionByName(
+                result.state.select("*", bucket)
+            )
+            _replace_buckets(site, new_history, paths["history"])
+            _replace_buckets(site, new_state, paths["state"])
+            result.release()
         # One log folder per micro-batch: a retried micro-batch has the same epoch and
         # the same commits, so it replaces its own folder and counts never inflate.
         log = batch.groupBy("_commit_version", utc_text("batch_ts").alias("source_batch")).agg(
