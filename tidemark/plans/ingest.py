@@ -95,7 +95,7 @@ def apply_landing(
         rows = rp.rows.persist()
         site.write_feed(rp.feed())
         last = plan_rows[-1]
-        site._write_snapshot(rp.final(), last["ord"], last["batch_id"])
+        site.write_snapshot(rp.final(), last["ord"], last["batch_id"])
         rows.unpersist()
         committed = [r["ord"] for r in plan_rows]
 
@@ -178,7 +178,7 @@ def replica_apply(
     if plan_rows:
         replica.write_feed(rp.feed())
         last = plan_rows[-1]
-        replica._write_snapshot(rp.final(), last["ord"], last["batch_id"])
+        replica.write_snapshot(rp.final(), last["ord"], last["batch_id"])
     verdicts = spark.createDataFrame(
         [(r["batch_id"], dict(todo)[r["batch_id"]], "applied", int(r["ord"])) for r in plan_rows],
         "batch_id string, load_type string, status string, commit_version bigint",
@@ -242,7 +242,7 @@ def replace_table(
         clean = site.read_clean(batch_id, own_schema=True).select(*columns)
         old = site.current()
         site.write_feed(loads.changes_from_full_load(old, clean, commit, batch_time(F.lit(batch_id))))
-        site._write_snapshot(clean, commit, batch_id)
+        site.write_snapshot(clean, commit, batch_id)
         status, version = "applied", commit
     verdicts = spark.createDataFrame(
         [(batch_id, "full", status, version)], "batch_id string, load_type string, status string, commit_version bigint"

@@ -111,9 +111,9 @@ class Site:
         if self.has_current():
             return
         versions = self.feed_versions()
-        self._write_snapshot(table, versions[-1] if versions else 0, INITIAL)
+        self.write_snapshot(table, versions[-1] if versions else 0, INITIAL)
 
-    def _write_snapshot(self, table: DataFrame, commit: int, batch_id: str) -> None:
+    def write_snapshot(self, table: DataFrame, commit: int, batch_id: str) -> None:
         dst = self.path("current", _snapshot_name(commit, batch_id))
         self._write_then_move(table, dst)
 

@@ -127,6 +127,9 @@ def update_history(
     """
     spark = site.spark
     paths = site.history_paths()
+    if not site.feed_versions():
+        # Nothing committed yet: history and log stay empty.
+        return paths
     keys, payload = list(keys), list(payload)
     schema = site.feed_schema()
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
