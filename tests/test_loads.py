@@ -98,3 +98,13 @@ def test_feed_replays_to_the_new_snapshot(spark, old, new):
         )
         want = Counter(tuple(r) for r in table.collect())
         assert _apply([tuple(r) for r in old_df.collect()], feed.collect()) == want
+
+
+def test_table_difference_counts_copies(spark):
+    from tidemark.operators.reports import table_difference
+
+    a = frame(spark, [(1, "A", 1, OLD), (1, "A", 1, OLD), (2, None, None, OLD), (3, "C", 3, OLD)])
+    b = frame(spark, [(1, "A", 1, OLD), (2, None, None, OLD), (4, "D", 4, OLD)])
+    got = Counter(tuple(r) for r in table_difference(a, b, "left", "right").collect())
+    assert got == Counter([("left", 1, "A", 1, OLD), ("left", 3, "C", 3, OLD), ("right", 4, "D", 4, OLD)])
+    assert table_difference(a, a, "left", "right").count() == 0

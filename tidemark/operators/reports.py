@@ -166,11 +166,15 @@ def reconcile(
 
 
 def table_difference(left: DataFrame, right: DataFrame, left_name: str, right_name: str) -> DataFrame:
-    """Rows in one table and not the other, with multiplicity, tagged by side."""
+    """Rows in one table and not the other, with multiplicity, tagged by side.
+
+    Each distinct row is counted +1 per left copy and -1 per right copy in one
+    aggregation (combined map-side, nulls equal), and the surplus is emitted.
+    """
     cols = left.columns
-    right = right.select(*cols)
-    return (
-        left.exceptAll(right)
-        .select(F.lit(left_name).alias("side"), *cols)
-        .unionByName(right.exceptAll(left).select(F.lit(right_name).alias("side"), *cols))
+    signed = left.select(*cols, F.lit(1).alias("_d")).unionByName(right.select(*cols, F.lit(-1).alias("_d")))
+    diff = signed.groupBy(*cols).agg(F.sum("_d").alias("_d")).filter(F.col("_d") != 0)
+    side = F.when(F.col("_d") > 0, F.lit(left_name)).otherwise(F.lit(right_name))
+    return diff.select(side.alias("side"), *cols, F.explode(F.sequence(F.lit(1), F.abs("_d"))).alias("_n")).drop(
+        "_n"
     )
