@@ -16,12 +16,12 @@ def _norm(v, col=""):
         return v
     if isinstance(v, float):
         return round(v, 9)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if col == "row_payload" and isinstance(v, str):
         return json.dumps(json.loads(v), sort_keys=True)
     return v

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from tidemark.plans import history, quality, reports
+from tidemark.plans import history, jobs, quality, reports
 
 PAIRS = [
     (quality.batch_counts, quality.BATCH_COUNTS_SQL),
@@ -40,6 +40,21 @@ PAIRS = [
     (reports.quarantine_payload_rows, reports.QUARANTINE_PAYLOAD_ROWS_SQL),
     (reports.current_duplicate_ids, reports.CURRENT_DUPLICATE_IDS_SQL),
     (reports.ordered_views, reports.ORDERED_VIEWS_SQL),
+    (quality.annotate_errors, quality.ANNOTATE_ERRORS_SQL),
+    (quality.landing_scan, quality.LANDING_SCAN_SQL),
+    (quality.latest_batch_scan, quality.LATEST_FULL_BATCH_SCAN_SQL),
+    (jobs.land_batch_job, jobs.LAND_BATCH_SQL),
+    (jobs.publish_quarantine, jobs.PUBLISH_QUARANTINE_SQL),
+    (jobs.append_quarantine, jobs.APPEND_QUARANTINE_SQL),
+]
+
+# Loads refuse a source that repeats a key; the odd tables repeat keys in every batch.
+LOAD_PAIRS = [
+    (jobs.full_load, jobs.FULL_LOAD_SQL),
+    (jobs.upsert, jobs.UPSERT_SQL),
+    (jobs.changes_from_full_load, jobs.CHANGES_FROM_FULL_LOAD_SQL),
+    (jobs.changes_from_upsert, jobs.CHANGES_FROM_UPSERT_SQL),
+    (jobs.publish_clean, jobs.PUBLISH_CLEAN_SQL),
 ]
 
 
@@ -48,3 +63,16 @@ PAIRS = [
 def test_matches_reference_sql(spark, data_root, folder, query, sql):
     tables = os.path.join(data_root, folder)
     assert_same(query(spark, tables), tables, sql)
+
+
+@pytest.mark.parametrize("query,sql", LOAD_PAIRS, ids=[q.__name__ for q, _ in LOAD_PAIRS])
+def test_loads_match_reference_sql(spark, data_root, query, sql):
+    tables = os.path.join(data_root, "sf0.01")
+    assert_same(query(spark, tables), tables, sql)
+
+
+def test_loads_refuse_repeated_keys(spark, data_root):
+    from tidemark.operators.loads import DuplicateKeyError
+
+    with pytest.raises(DuplicateKeyError):
+        jobs.full_load(spark, os.path.join(data_root, "odd"))

@@ -14,6 +14,7 @@ from tidemark.functions.batch_ids import batch_time, check_batch_id
 from tidemark.operators import history as h
 from tidemark.operators import loads, reports
 from tidemark.operators.replay import ARRIVAL_ORDER, BATCH_ORDER, replay
+from tidemark.plans import quality
 from tidemark.operators.validate import one_batch, valid_rows
 from tidemark.plans.ingest import apply_landing, publish_landing, replica_apply, run_newest_batch
 from tidemark.sources import fs
@@ -336,3 +337,57 @@ def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     streams.ingest_stream(site, _table_stream(spark, tables_dir, "landing"), ck, runs)
     streams.ingest_stream(site, _table_stream(spark, tables_dir, "landing"), ck, runs)
     return site.current()
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names).
+_NAME_OK = r"regexp_full_match(name, '[A-Za-z \t\n\x0B\f\r]+')"
+_VALID = f"(id IS NOT NULL AND name IS NOT NULL AND age IS NOT NULL AND {_NAME_OK})"
+
+FULL_LOAD_SQL = f"""
+SELECT id, name, age, batch_ts FROM landing WHERE batch_id = '20240304000000' AND {_VALID}
+"""
+
+UPSERT_SQL = f"""
+WITH src AS (SELECT id, name, age, batch_ts FROM landing WHERE batch_id = '20240303060000' AND {_VALID})
+SELECT * FROM bronze_current b WHERE NOT EXISTS (SELECT 1 FROM src s WHERE s.id = b.id)
+UNION ALL SELECT * FROM src
+"""
+
+CHANGES_FROM_FULL_LOAD_SQL = f"""
+SELECT id, name, age, batch_ts, 'delete' AS _change_type, 1::BIGINT AS _commit_version,
+       TIMESTAMPTZ '2024-03-04 00:00:00+00' AS _commit_timestamp FROM bronze_current
+UNION ALL
+SELECT id, name, age, batch_ts, 'insert', 1::BIGINT, TIMESTAMPTZ '2024-03-04 00:00:00+00'
+FROM landing WHERE batch_id = '20240304000000' AND {_VALID}
+"""
+
+CHANGES_FROM_UPSERT_SQL = f"""
+WITH src AS (SELECT id, name, age, batch_ts FROM landing WHERE batch_id = '20240303060000' AND {_VALID})
+SELECT b.id, b.name, b.age, b.batch_ts, 'update_preimage' AS _change_type, 1::BIGINT AS _commit_version,
+       TIMESTAMPTZ '2024-03-03 06:00:00+00' AS _commit_timestamp
+FROM bronze_current b JOIN src s ON s.id = b.id
+UNION ALL
+SELECT s.id, s.name, s.age, s.batch_ts, 'update_postimage', 1::BIGINT, TIMESTAMPTZ '2024-03-03 06:00:00+00'
+FROM bronze_current b JOIN src s ON s.id = b.id
+UNION ALL
+SELECT s.id, s.name, s.age, s.batch_ts, 'insert', 1::BIGINT, TIMESTAMPTZ '2024-03-03 06:00:00+00'
+FROM src s WHERE NOT EXISTS (SELECT 1 FROM bronze_current b WHERE b.id = s.id)
+"""
+
+LAND_BATCH_SQL = "SELECT id, name, age, TIMESTAMPTZ '2024-03-11 00:00:00+00' AS batch_ts FROM bronze_current"
+
+PUBLISH_CLEAN_SQL = f"""
+SELECT id, name, age, batch_ts FROM landing WHERE batch_id = '20240307060000' AND {_VALID}
+"""
+
+CHANGE_FEED_STREAM_SQL = "SELECT * FROM change_feed"
+
+PUBLISH_QUARANTINE_SQL = f"""
+WITH r AS ({quality.QUARANTINE_RECORDS_SQL.replace("FROM e LEFT JOIN l USING (batch_id)", "FROM e LEFT JOIN l USING (batch_id) WHERE e.batch_id = '20240305120000'")})
+SELECT * FROM r
+"""
+
+APPEND_QUARANTINE_SQL = f"""
+SELECT * FROM quarantine_log
+UNION ALL ({quality.QUARANTINE_RECORDS_SQL})
+"""

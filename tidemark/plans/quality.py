@@ -230,3 +230,37 @@ SELECT rule_name, error_message, faulty_column, row_payload,
        coalesce(l.run_id, 'N/A') AS run_id, e.load_type
 FROM e LEFT JOIN l USING (batch_id)
 """
+
+_ERROR_STRUCTS = r"""[
+    CASE WHEN id IS NULL THEN {'name': 'id_not_null', 'message': 'Column ''id'' value is null',
+                               'columns': ['id']} END,
+    CASE WHEN name IS NULL THEN {'name': 'name_not_null', 'message': 'Column ''name'' value is null',
+                                 'columns': ['name']} END,
+    CASE WHEN age IS NULL THEN {'name': 'age_not_null', 'message': 'Column ''age'' value is null',
+                                'columns': ['age']} END,
+    CASE WHEN name IS NOT NULL AND NOT regexp_full_match(name, '[A-Za-z \t\n\x0B\f\r]+')
+         THEN {'name': 'name_format',
+               'message': 'Value ''' || name || ''' in column ''name'' does not match pattern ''^[A-Za-z\s]+$''',
+               'columns': ['name']} END]"""
+
+ANNOTATE_ERRORS_SQL = f"""
+SELECT id, name, age, batch_ts, list_filter({_ERROR_STRUCTS}, lambda x: x IS NOT NULL) AS _errors
+FROM landing WHERE batch_id = '20240305120000'
+"""
+
+LANDING_SCAN_SQL = """
+SELECT id, name, age, batch_ts FROM landing WHERE load_type = 'partial' AND batch_id = '20240306120000'
+"""
+
+LATEST_FULL_BATCH_SCAN_SQL = """
+SELECT batch_id, id, name, age, batch_ts FROM landing
+WHERE load_type = 'full' AND batch_id = (
+  SELECT max(batch_id) FROM landing WHERE load_type = 'full' AND regexp_full_match(batch_id, '[0-9]+'))
+"""
+
+LANDING_QUALITY_SQL = f"""
+SELECT batch_id, count(*)::BIGINT AS total_rows, count(*) FILTER (WHERE {_BAD})::BIGINT AS bad_rows,
+       coalesce(count(*) FILTER (WHERE {_BAD}) / count(*), 0.0)::DOUBLE AS quarantine_rate,
+       coalesce(count(*) FILTER (WHERE {_BAD}) / count(*), 0.0) > 0.10 AS rejected
+FROM landing WHERE {_REAL} GROUP BY batch_id
+"""
