@@ -55,6 +55,10 @@ LOAD_PAIRS = [
     (jobs.changes_from_full_load, jobs.CHANGES_FROM_FULL_LOAD_SQL),
     (jobs.changes_from_upsert, jobs.CHANGES_FROM_UPSERT_SQL),
     (jobs.publish_clean, jobs.PUBLISH_CLEAN_SQL),
+    (jobs.full_load_job, jobs.FULL_LOAD_JOB_SQL),
+    (jobs.partial_load_job, jobs.PARTIAL_LOAD_JOB_SQL),
+    (jobs.replica_full_load_job, jobs.FULL_LOAD_SQL),
+    (jobs.replica_batch_scan, jobs.NEWEST_PUBLISHED_BATCH_SQL),
 ]
 
 

@@ -391,3 +391,31 @@ APPEND_QUARANTINE_SQL = f"""
 SELECT * FROM quarantine_log
 UNION ALL ({quality.QUARANTINE_RECORDS_SQL})
 """
+
+_NEWEST = """
+b AS (SELECT max(batch_id) AS bid FROM landing
+      WHERE load_type = '{lt}' AND regexp_full_match(batch_id, '[0-9]{{14}}')),
+ok AS (SELECT NOT t.refused AS accepted FROM t, b WHERE t.batch_id = b.bid),
+src AS (SELECT l.id, l.name, l.age, l.batch_ts FROM landing l, b
+        WHERE l.batch_id = b.bid AND l.load_type = '{lt}' AND {valid})"""
+
+FULL_LOAD_JOB_SQL = f"""
+WITH t AS ({quality.BATCH_QUALITY_TREND_SQL}), {_NEWEST.format(lt="full", valid=_VALID)}
+SELECT src.* FROM src, ok WHERE ok.accepted
+UNION ALL
+SELECT bronze_current.* FROM bronze_current, ok WHERE NOT ok.accepted
+"""
+
+PARTIAL_LOAD_JOB_SQL = f"""
+WITH t AS ({quality.BATCH_QUALITY_TREND_SQL}), {_NEWEST.format(lt="partial", valid=_VALID)}
+SELECT bronze_current.* FROM bronze_current, ok
+WHERE NOT ok.accepted OR NOT EXISTS (SELECT 1 FROM src WHERE src.id = bronze_current.id)
+UNION ALL
+SELECT src.* FROM src, ok WHERE ok.accepted
+"""
+
+NEWEST_PUBLISHED_BATCH_SQL = f"""
+WITH t AS ({quality.BATCH_QUALITY_TREND_SQL}),
+b AS (SELECT max(batch_id) AS bid FROM t WHERE NOT refused)
+SELECT l.id, l.name, l.age, l.batch_ts FROM landing l, b WHERE l.batch_id = b.bid AND {_VALID}
+"""
