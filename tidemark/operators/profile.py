@@ -334,10 +334,12 @@ def approx_top_failing_names(
     """Names failing ``rule_name`` at least ``support`` of all its failures, with counts.
 
     Counts come from a two-phase hash aggregate (exact, hence within any error
-    bound); the total is a scalar subquery, so no row is collected anywhere.
+    bound); the total is a scalar subquery over those counts, so no row is
+    collected anywhere.
     """
     rule = next(r for r in rules if r.name == rule_name)
     failing = real_batches(landing).filter(rule.failed()).select(F.col(rule.column).alias("name"))
     counts = failing.groupBy("name").agg(F.count(F.lit(1)).alias("count_estimate"))
-    total = failing.select(F.count(F.lit(1))).scalar()
+    # The total is summed from the per-name counts, so the rows are read once.
+    total = counts.select(F.sum("count_estimate")).scalar()
     return counts.filter(F.col("count_estimate") >= total * F.lit(support))
