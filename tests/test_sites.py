@@ -123,3 +123,53 @@ def test_pipeline_run_reports_a_consistent_scorecard(spark, tables):
     assert card["Bronze active records"] == site.current().count()
     assert card["Total quarantine errors"] == site.quarantine_table().count()
     assert spark.read.parquet(f"{out}/errors_by_rule").count() == card["Distinct rules triggered"]
+
+
+def _stage_folders(landing, root, batch_ids):
+    """Write landing rows as the lander does: one folder per batch under its load-type root."""
+    # Folders are written in batch-id order, so arrival (file time) follows batch order.
+    for row in sorted(landing.select("batch_id", "load_type").distinct().collect()):
+        if row["batch_id"] in batch_ids:
+            (
+                landing.filter(F.col("batch_id") == row["batch_id"])
+                .select("id", "name", "age", "batch_ts")
+                .coalesce(1)
+                .write.parquet(f"{root}/{row['load_type']}/{row['batch_id']}")
+            )
+
+
+def test_folder_zone_job_equals_table_zone_job(spark, tables):
+    landing = read_table(spark, tables, "landing")
+    start = read_table(spark, tables, "bronze_current")
+    root = tempfile.mkdtemp(prefix="landing-")
+    ids = [r[0] for r in landing.select("batch_id").distinct().collect()]
+    _stage_folders(landing, root, ids)
+    folder_zone = FolderLandingZone(spark, {"full": f"{root}/full", "partial": f"{root}/partial"})
+    results = []
+    for zone in (folder_zone, TableLandingZone(landing)):
+        site = Site(spark, tempfile.mkdtemp(prefix="site-"))
+        site.bootstrap(start)
+        run_newest_batch(site, zone, "partial")
+        results.append(bag(site.current()))
+    assert results[0] == results[1]
+
+
+def test_folder_stream_ingest_picks_up_new_folders(spark, tables):
+    from tidemark.streaming.jobs import ingest_stream
+
+    landing = read_table(spark, tables, "landing").filter(F.col("load_type") == "partial")
+    start = read_table(spark, tables, "bronze_current")
+    ids = sorted(r[0] for r in landing.select("batch_id").distinct().collect() if r[0].isdigit())
+    root = tempfile.mkdtemp(prefix="landing-")
+    zone = FolderLandingZone(spark, {"partial": f"{root}/partial"})
+    site = Site(spark, tempfile.mkdtemp(prefix="site-"))
+    site.bootstrap(start)
+    ck = site.path("_checkpoints", "ingest")
+    _stage_folders(landing, root, ids[:3])
+    ingest_stream(site, zone.stream("partial"), ck)
+    _stage_folders(landing, root, ids[3:6])
+    ingest_stream(site, zone.stream("partial"), ck)
+    staged = landing.filter(F.col("batch_id").isin(ids[:6]))
+    want = replay(staged, start).final()
+    assert bag(site.current()) == bag(want)
+    assert sorted(site.applied_batch_ids()) == ids[:6]

@@ -107,6 +107,25 @@ class FolderLandingZone:
             F.col("_metadata.file_modification_time").alias("landed_at"),
         )
 
+    def stream(self, load_type: str, max_files: int | None = None) -> DataFrame:
+        """The folders of one root as a stream, oldest files first, as landing-frame rows.
+
+        New batch folders are picked up as they are moved into place; the batch id
+        comes from the folder name and ``landed_at`` from the file's write time.
+        """
+        _check_load_type(load_type)
+        reader = self.spark.readStream.schema(self.schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        df = reader.parquet(f"{self.roots[load_type]}/*")
+        folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        return df.select(
+            folder.alias("batch_id"),
+            F.lit(load_type).alias("load_type"),
+            *[F.col(c) for c in df.columns],
+            F.col("_metadata.file_modification_time").alias("landed_at"),
+        )
+
     def frame(self) -> DataFrame:
         """Every folder of every root as one landing frame."""
         parts = [self._read(f"{root}/*", lt) for lt, root in self.roots.items() if self.folders(lt)]
