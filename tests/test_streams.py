@@ -118,3 +118,16 @@ def test_landing_quality_stream_equals_batch_counts(spark, data_root):
     counts = profile.batch_counts(landing).join(profile.quarantine_gate(landing), "batch_id")
     want = counts.select("batch_id", "total_rows", F.col("quarantined_rows").alias("bad_rows"), "quarantine_rate", "rejected")
     assert bag(got.select(*want.columns)) == bag(want)
+
+
+def test_bucket_count_is_fixed_per_generation(spark, data_root):
+    import pytest
+
+    feed = read_table(spark, os.path.join(data_root, "odd"), "change_feed")
+    site = new_site(spark)
+    site.write_feed(feed.filter(F.col("_commit_version") <= 5))
+    streams.update_history(site, buckets=8)
+    with pytest.raises(ValueError):
+        streams.update_history(site, buckets=16)
+    streams.full_refresh(site, buckets=16)
+    assert bag(streams.read_history(site)) == bag(h.scd2_history(feed.filter(F.col("_commit_version") <= 5)))

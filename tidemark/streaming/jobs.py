@@ -102,6 +102,18 @@ def _replace_buckets(site: Site, rows: DataFrame, path: str) -> None:
     fs.remove_own(site.spark, staging)
 
 
+def _check_buckets(site: Site, paths: dict[str, str], buckets: int) -> None:
+    """Keys hash to the same bucket on every run of a generation: refuse another count."""
+    marker_root = paths["checkpoint"] + "_buckets"
+    marks = fs.list_dirs(site.spark, marker_root)
+    if not marks:
+        fs.mkdirs(site.spark, f"{marker_root}/{buckets}")
+    elif marks != [str(buckets)]:
+        raise ValueError(
+            f"history of this generation uses {marks[0]} buckets, not {buckets}; start a full refresh to change it"
+        )
+
+
 def _stored(site: Site, path: str, schema: StructType) -> DataFrame:
     if not fs.exists(site.spark, path):
         return site.spark.createDataFrame([], schema)
@@ -130,6 +142,7 @@ def update_history(
     if not site.feed_versions():
         # Nothing committed yet: history and log stay empty.
         return paths
+    _check_buckets(site, paths, buckets)
     keys, payload = list(keys), list(payload)
     schema = site.feed_schema()
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
