@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.shared import WHITE_SPACE, only_ids, shared_folder, stored
+from tidemark.llm.shared import WHITE_SPACE, only_ids, shared_folder, stored, without_ids
 
 #: State on disk, without space reserved in advance: there is a store for every partition.
 STATE_SETTINGS = {
@@ -26,6 +26,11 @@ def normalised(text: str | Column = "text") -> Column:
     return F.regexp_replace(F.coalesce(text.cast("string"), F.lit("")), WHITE_SPACE, " ")
 
 
+def row_place() -> Column:
+    """Where a row of a Parquet table lies: its file and its number there."""
+    return F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string"))
+
+
 def first_of_each(stream: DataFrame) -> DataFrame:
     """Keyed state over a stream of ``digest``, ``doc_id`` and ``place``.
 
@@ -70,12 +75,11 @@ def exact_duplicates(docs: DataFrame, place: Column | None = None, digest=lambda
     ``docs`` needs ``doc_id`` and ``text`` and must be read from Parquet files, whose name and
     row tell where a text lies; else ``place`` must be a column that does. Returns one row
     per document: ``doc_id``, ``keep_id`` (smallest id of its group), ``group_size``,
-    ``kept`` and ``text_sha256`` (of the normalised text). Null and empty texts are equal.
+    ``kept``, ``text_sha256`` (of the normalised text) and ``place``. Null and empty texts are equal.
     Of repeated rows with the smallest id one stays. A null id counts as the largest.
     """
     spark = docs.sparkSession
-    if place is None:
-        place = F.concat_ws("#", "_metadata.file_path", F.col("_metadata.row_index").cast("string"))
+    place = row_place() if place is None else place
     raw = docs.select(F.col("doc_id").cast("long").alias("doc_id"), place.alias("place"), "text")
     whole = raw.withColumn("text", normalised())
     folder = shared_folder(spark, "exact-dedup")
@@ -93,7 +97,7 @@ def exact_duplicates(docs: DataFrame, place: Column | None = None, digest=lambda
     groups = found.select("doc_id", "place", "keep_id", "keep_place", "group_size", "text_sha256")
     if not differ.isEmpty():
         groups = _regrouped(groups, differ)
-    return groups.select("doc_id", "keep_id", "group_size", (F.col("place") == F.col("keep_place")).alias("kept"), "text_sha256")
+    return groups.select("doc_id", "keep_id", "group_size", (F.col("place") == F.col("keep_place")).alias("kept"), "text_sha256", "place")
 
 
 def _regrouped(groups: DataFrame, differ: DataFrame) -> DataFrame:
@@ -107,6 +111,12 @@ def _regrouped(groups: DataFrame, differ: DataFrame) -> DataFrame:
     return rest.select("doc_id", "place", "keep_id", "keep_place", (F.col("group_size") - F.coalesce("gone", F.lit(0))).alias("group_size"), "text_sha256").unionByName(moved)
 
 
+def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` (read from Parquet files) with one row of each group of equal texts, all columns kept."""
+    dropped = stored(exact_duplicates(docs).where(~F.col("kept")).select(F.col("place").alias("_place")), "dropped")
+    return without_ids(docs.withColumn("_place", row_place()), dropped, "_place").select(*docs.columns)
+
+
 def duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of equal texts in the whole ``documents`` table."""
     return exact_duplicates(spark.read.parquet(f"{tables}/documents.parquet"))

@@ -176,6 +176,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return columns.mapInArrow(_predict(model), "doc_id long, lang_pred string, score double")
 
 
+def drop_unknown_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the texts that no language is found for: null, empty or without a letter."""
+    model = train(docs)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "text"):
+                languages, _ = model.predict(batch.column("text").to_pylist())
+                yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """Language of every document, learnt from three quarters of the labelled ones.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
-from tidemark.llm.shared import only_ids, slices, stored
+from tidemark.llm.shared import only_ids, slices, stored, without_ids
 from tidemark.llm.words import distinct_sets, shingle_hashes
 
 #: Shingles that one tile of a bucket holds, with so many added per member for its overhead.
@@ -173,6 +173,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, bands: i
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with one document, that of the smallest id, of each group of near-duplicates."""
+    dropped = stored(near_duplicates(docs).where(~F.col("kept")).select("doc_id"), "dropped")
+    return without_ids(docs, dropped, "doc_id").select(*docs.columns)
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table: three-word shingles, similarity 0.85."""
     return near_duplicates(spark.read.parquet(f"{tables}/documents.parquet"), width=3, percent=85, bands=24, rows=6)

@@ -45,10 +45,15 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 
 
 def only_ids(df: DataFrame, ids: DataFrame, column: str, most: int = BROADCAST_IDS) -> DataFrame:
-    """Rows of ``df`` whose id is in ``ids`` (distinct, stored), which is broadcast up to ``most`` ids."""
+    """Rows of ``df`` whose id is in ``ids`` (a stored table), which is broadcast up to ``most`` ids."""
     return df.join(F.broadcast(ids) if ids.count() <= most else ids, column, "left_semi")
 
 
+def without_ids(df: DataFrame, ids: DataFrame, column: str, most: int = BROADCAST_IDS) -> DataFrame:
+    """Rows of ``df`` whose id isn't in ``ids`` (a stored table), which is broadcast up to ``most`` ids."""
+    return df.join(F.broadcast(ids) if ids.count() <= most else ids, column, "left_anti")
+
+
 def fold(key: str, parts: int) -> Column:
     """The CRC-32 of a value's text modulo ``parts``, which sets rows aside for testing."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts

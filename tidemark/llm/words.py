@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 
 WHITE_SPACE = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 16
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(WHITE_SPACE)] = True
