@@ -20,7 +20,7 @@ from tidemark.llm.shared import fold, slices
 
 UNKNOWN = "und"
 #: Texts are parsed in pieces of so many letters, side by side; a cut adds one phrase for every language alike.
-PIECE = 1024
+PIECE = 256
 GAP, STRANGE = 0, 1  # symbols: anything between words; a letter that no training text has
 
 

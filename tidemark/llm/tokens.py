@@ -10,7 +10,7 @@ import pyarrow as pa
 from tidemark.llm.words import text_bytes, word_hashes, word_starts
 
 #: Distinct words whose ids a process keeps; beyond that it starts anew.
-KEPT_WORDS = 4_000_000
+KEPT_WORDS = 1_000_000
 _loaded: dict[str, "WordTokenizer"] = {}
 
 
@@ -37,8 +37,8 @@ class WordTokenizer:
 
     def clear(self) -> None:
         self.words = np.zeros(0, np.uint64)
-        self.starts = np.zeros(0, np.int64)
-        self.lengths = np.zeros(0, np.int64)
+        self.starts = np.zeros(0, np.int32)
+        self.lengths = np.zeros(0, np.int32)
         self.flat = np.zeros(0, self.width)
 
     def _learn(self, words: list[str], hashes: np.ndarray) -> None:
@@ -69,7 +69,7 @@ class WordTokenizer:
             raw = data.tobytes()
             self._learn([raw[starts[i] : ends[i]].decode() for i in first[new]], own[new])
             at = np.searchsorted(self.words, own)
-        starts, lengths = self.starts[at][which], self.lengths[at][which]
+        starts, lengths = self.starts[at][which].astype(np.int64), self.lengths[at][which].astype(np.int64)
         total = np.concatenate([[0], np.cumsum(lengths)])
         return self.flat[ragged(starts, lengths)], total[bounds]
 
