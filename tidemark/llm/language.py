@@ -74,7 +74,9 @@ class LanguageModel:
             tables.append(np.where(table > 0, table + size, 0))
             size += len(table)
         # State 0 of the first automaton is its start, which no transition leads to, so 0 is free to mean "none".
-        self.table = np.concatenate(tables).astype(np.int32).ravel() if tables else np.zeros(0, np.int32)
+        # A last state without transitions stands for "between phrases".
+        self.between = size
+        self.table = np.concatenate([*tables, np.zeros((1, self.alphabet))]).astype(np.int32).ravel()
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts, each run of non-letters being one gap, and where each text starts."""
@@ -103,8 +105,8 @@ class LanguageModel:
         order = np.argsort(-length, kind="stable")
         text, begin, length = text[order], begin[order], length[order]
         roots = np.array(self.roots, np.int32)[:, None]
-        state = np.repeat(roots, len(text), axis=1)
-        found = np.ones(state.shape, np.int32)
+        state = np.full((len(roots), len(text)), self.between, np.int32)
+        found = np.zeros(state.shape, np.int32)
         active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left")
         for step, n in enumerate(active.tolist()):
             now = symbols[begin[:n] + step]
@@ -113,7 +115,7 @@ class LanguageModel:
             if ended.any():
                 again = self.table[roots * self.alphabet + now]
                 # A symbol that the language lacks is a phrase of its own.
-                to = np.where(ended, np.where(again == 0, roots, again), to)
+                to = np.where(ended, np.where(again == 0, self.between, again), to)
                 found[:, :n] += ended
             state[:, :n] = to
         total = np.zeros((len(counts), len(roots)), np.int64)

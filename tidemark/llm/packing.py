@@ -137,10 +137,10 @@ def fill_windows(pieces: list[np.ndarray], idf: np.ndarray, mean_length: float,
 
 def _pack(width: type, idf: np.ndarray, mean_length: float, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
+        parts = [batch for batch in batches if len(batch)]
+        if not parts:
             return
-        table = table.sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
+        table = pa.Table.from_batches(parts).sort_by([("doc_id", "ascending"), ("start", "ascending"), ("length", "ascending")])
         sequence = TaskContext.get().partitionId() << 32
         docs, starts, totals, crcs = (table.column(c).to_pylist() for c in ("doc_id", "start", "doc_tokens", "ids_crc32"))
         ids = table.column("ids").to_pylist()

@@ -56,14 +56,15 @@ def passage_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     owner[starts - first] = np.diff(passage, prepend=0)
     owner = np.cumsum(owner)
     kinds = np.bincount(owner * KINDS + _KIND[data[first:]], minlength=len(out) * KINDS).reshape(-1, KINDS)
-    total = np.maximum(np.bincount(passage, spans, len(out)), 1)
+    written = np.bincount(passage, spans, len(out))
+    total = np.maximum(written, 1)
     out[:, :KINDS] = np.log1p(50 * kinds / total[:, None])
     again = np.concatenate([[False], (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])])
     own = np.unique(mix(hashes + passage.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), return_index=True)[1]
     some = np.maximum(size, 1)
     out[:, KINDS] = np.bincount(passage, again, len(out)) / some * 3
     out[:, KINDS + 1] = np.bincount(passage[own], minlength=len(out)) / some * 3
-    out[:, KINDS + 2] = np.log1p(total / some)
+    out[:, KINDS + 2] = np.log1p(written / some)
     out[:, KINDS + 3] = size / PASSAGE_WORDS
     return out, bounds
 
