@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tidemark.functions.rules import rule_by_name
 from tidemark.functions.rules import NAME_PATTERN
 from tidemark.operators import profile, quarantine, validate
 
@@ -125,3 +126,11 @@ def test_rule_report_lists_are_bounded(spark):
 def test_non_batch_folders_are_ignored(spark):
     df = batch(spark, [(1, "A", 1)], batch_id="_tmp").union(batch(spark, [(2, "B", 2)], batch_id="manual_fix"))
     assert profile.batch_counts(df).count() == 0
+
+
+def test_report_text_selects_exactly_the_failing_rows(spark):
+    names = ["Ann", "Bo  Li", "J0e", "", "O'Neil", "x\\y", None, "Zoë"]
+    spark.createDataFrame([(n,) for n in names], "name string").createOrReplaceTempView("people")
+    text = rule_by_name("name_format").description
+    got = {r[0] for r in spark.sql(f"SELECT name FROM people WHERE {text}").collect()}
+    assert got == {"J0e", "", "O'Neil", "x\\y", "Zoë"}

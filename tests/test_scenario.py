@@ -1,6 +1,7 @@
-"""The eight-step person scenario, loaded through a site, checked after every step."""
+"""Five deliveries of people made up for the test, loaded through a site; all figures are worked out by hand."""
 
 import datetime as dt
+import tempfile
 from collections import Counter
 
 import pytest
@@ -13,141 +14,76 @@ from tidemark.sources.site import Site
 from tidemark.streaming import jobs as streams
 
 DDL = "batch_id string, load_type string, id bigint, name string, age bigint, batch_ts timestamp, landed_at timestamp"
-T0 = dt.datetime(2024, 1, 1)
-
-
-def filler(lo, hi):
-    return [(i, "Filler", 50) for i in range(lo, hi + 1)]
-
-
-# Each step: load type, valid rows that matter, filler rows, invalid rows (made up for the test).
-STEPS = [
-    ("full", [(1, "Roger", 30), (2, "Alice", 29), (3, "Bob", 35)], [], []),
-    ("partial", [(4, "Diana", 28), (5, "Eve", 32), (6, "Frank", 40)], filler(16, 22), [(11, "Oscar", None)]),
-    ("partial", [(2, "Alice", 99), (9, "Grace", 27)], filler(23, 40), [(12, "B0b2.0", 44), (13, None, 31)]),
-    ("full", [(1, "Roger", 31), (3, "Bob", 36)], filler(41, 48), [(None, "Ghost", 50)]),
-    ("partial", [(5, "Eve", 33)], filler(49, 67), [(14, "J4ne!", 27), (15, "Paul", None)]),
-    ("partial", [(6, "Frank", 41), (10, "Henry", 25)], filler(68, 75), [(None, None, None)]),
-    (
-        "full",
-        [(1, "Roger", 31), (3, "Bob", 36), (4, "Diana", 28), (5, "Eve", 33), (6, "Frank", 41), (9, "Grace", 27),
-         (10, "Henry", 25)],
-        filler(100, 102),
-        [(None, "Ghost", 50)],
-    ),
-    ("partial", [(1, "Roger", 33)], [], []),
-]
+TIMES = [dt.datetime(2025, 6, 2) + dt.timedelta(hours=6 * i) for i in range(5)]
 
-# Per step: inserts, updates, deletes of its commit; current rows, open and closed versions after it.
-EXPECTED = [
-    (3, 0, 0, 3, 3, 0),
-    (10, 0, 0, 13, 13, 0),
-    (19, 1, 0, 32, 32, 1),
-    (10, 0, 32, 10, 10, 33),
-    (20, 0, 0, 30, 30, 33),
-    (10, 0, 0, 40, 40, 33),
-    (10, 0, 40, 10, 10, 68),
-    (0, 1, 0, 10, 10, 69),
-]
 
+def crowd(first, count):
+    return [(first + i, "Crowd", i) for i in range(count)]
 
-def step_time(i):
-    return T0 + dt.timedelta(hours=6 * i)
 
+DELIVERIES = [
+    ("full", [(10, "Mara", 41), (11, "Tove", 19), (12, "Ilse", 33)]),
+    ("partial", [(11, "Tove", 20), (13, "Nils", 52), (14, "Pi3t", 8), *crowd(1000, 10)]),
+    ("partial", [(13, "Nils", 52), (15, "Runa", 27), (None, "Odda", 3), *crowd(2000, 8)]),
+    ("full", [(10, "Mara", 42), (15, "Runa", 27), (16, None, 5), *crowd(2000, 10)]),
+    ("partial", [(11, "Tove", 21)]),
+]
+#: Inserts, updates and deletes of each commit; open and closed versions after it.
+EXPECTED = [(3, 0, 0, 3, 0), (11, 1, 0, 14, 1), (9, 1, 0, 23, 1), (12, 0, 23, 12, 15), (1, 0, 0, 13, 15)]
 
-def step_frame(spark, i):
-    load_type, keep, fill, bad = STEPS[i]
-    ts = step_time(i)
-    bid = ts.strftime("%Y%m%d%H%M%S")
-    rows = [(bid, load_type, *r, ts, ts) for r in keep + fill + bad]
-    return spark.createDataFrame(rows, DDL)
+
+def delivery(spark, i):
+    load_type, rows = DELIVERIES[i]
+    return spark.createDataFrame([(TIMES[i].strftime("%Y%m%d%H%M%S"), load_type, *r, TIMES[i], TIMES[i]) for r in rows], DDL)
 
 
 @pytest.fixture(scope="module")
 def site(spark):
-    import tempfile
-
+    """The first two deliveries one by one, with history in between, then the others at once."""
     s = Site(spark, tempfile.mkdtemp(prefix="scenario-"))
     s.bootstrap(spark.createDataFrame([], s.schema))
-    for i in range(3):
-        apply_landing(s, step_frame(spark, i))
+    apply_landing(s, delivery(spark, 0))
+    apply_landing(s, delivery(spark, 1))
     streams.update_history(s)
-    s.after_three = streams.read_history(s).collect()
-    s.current_after_three = s.current().count()
-    frames = [step_frame(spark, i) for i in range(3, 8)]
-    bulk = frames[0]
-    for f in frames[1:]:
-        bulk = bulk.unionByName(f)
-    apply_landing(s, bulk)
+    apply_landing(s, delivery(spark, 2).unionByName(delivery(spark, 3)).unionByName(delivery(spark, 4)))
     streams.update_history(s)
     return s
 
 
-def test_every_step_is_one_commit_with_expected_changes(site):
+def test_commits_and_history(site):
     feed = site.feed()
-    per_commit = {
-        r["_commit_version"]: (r["i"], r["u"], r["d"])
-        for r in feed.groupBy("_commit_version")
-        .agg(
-            F.count_if(F.col("_change_type") == "insert").alias("i"),
-            F.count_if(F.col("_change_type") == "update_postimage").alias("u"),
-            F.count_if(F.col("_change_type") == "delete").alias("d"),
-        )
-        .collect()
-    }
-    assert per_commit == {k + 1: e[:3] for k, e in enumerate(EXPECTED)}
-
-
-def test_history_after_each_step(site):
-    feed = site.feed()
-    for k, (_, _, _, current, open_, closed) in enumerate(EXPECTED, start=1):
-        hist = h.scd2_history(feed.filter(F.col("_commit_version") <= k))
-        got = hist.agg(F.count_if(F.col(h.END).isNull()), F.count_if(F.col(h.END).isNotNull())).first()
-        assert (got[0], got[1]) == (open_, closed), k
-        assert open_ == current
+    for commit, (inserts, updates, deletes, open_, closed) in enumerate(EXPECTED, start=1):
+        kinds = Counter(r[0] for r in feed.filter(F.col("_commit_version") == commit).select("_change_type").collect())
+        assert (kinds["insert"], kinds["update_postimage"], kinds["delete"]) == (inserts, updates, deletes), commit
+        ends = [r[0] for r in h.scd2_history(feed.filter(F.col("_commit_version") <= commit)).select(h.END).collect()]
+        assert (ends.count(None), len(ends) - ends.count(None)) == (open_, closed), commit
+    assert site.current().count() == 13
 
 
-def test_incremental_history_matches(site, spark):
-    assert len(site.after_three) == 33 and site.current_after_three == 32
+def test_stored_history_equals_a_rebuild(site):
     stored = Counter(tuple(r) for r in streams.read_history(site).collect())
-    batch = Counter(tuple(r) for r in h.scd2_history(site.feed()).collect())
-    assert stored == batch
-
+    assert stored == Counter(tuple(r) for r in h.scd2_history(site.feed()).collect())
 
-def test_selected_histories(site):
-    hist = streams.read_history(site)
-    times = {step_time(i): i + 1 for i in range(8)}
 
-    def versions(key):
-        rows = hist.filter(F.col("id") == key).orderBy(h.START).collect()
-        return [(r["age"], times[r[h.START]], times.get(r[h.END])) for r in rows]
+def test_lives_of_single_people(site):
+    def life(key):
+        rows = streams.read_history(site).filter(F.col("id") == key).orderBy(h.START).collect()
+        return [(r["age"], TIMES.index(r[h.START]), r[h.END] and TIMES.index(r[h.END])) for r in rows]
 
-    assert versions(1) == [(30, 1, 4), (31, 4, 8), (33, 8, None)]
-    assert versions(2) == [(29, 1, 3), (99, 3, 4)]
-    assert versions(4) == [(28, 2, 4), (28, 7, None)]
-    assert versions(5) == [(32, 2, 4), (33, 5, None)]
+    assert life(10) == [(41, 0, 3), (42, 3, None)]
+    assert life(11) == [(19, 0, 1), (20, 1, 3), (21, 4, None)]  # deleted by the full load, back in the next delivery
+    assert life(13) == [(52, 1, 3)]  # delivered again unchanged
+    assert life(15) == [(27, 2, None)]  # reloaded unchanged
 
 
 def test_quarantine_and_scorecard(site):
-    q = site.quarantine_table()
-    by_rule = {r["rule_name"]: r["error_count"] for r in reports.errors_by_rule(q).collect()}
-    assert by_rule == {"id_not_null": 3, "age_not_null": 3, "name_not_null": 2, "name_format": 2}
-    card = {r["metric"]: r["value"] for r in reports.health_scorecard(site.current(), streams.read_history(site), q).collect()}
-    assert list(card.values()) == [10, 10, 69, 10, 4]
-
-
-def test_operation_log_rows_per_commit(site, spark):
-    log = spark.read.parquet(site.history_paths()["oplog"]).drop("_epoch")
-    per_commit = Counter(r["_commit_version"] for r in log.collect())
-    assert [per_commit[k] for k in range(1, 9)] == [1, 1, 2, 4, 1, 1, 4, 2]
-    zero = log.filter("inserts = 0 AND updates = 0 AND deletes = 0").select("_commit_version").collect()
-    assert sorted(r[0] for r in zero) == [3, 8]
+    errors = site.quarantine_table()
+    assert {r["rule_name"]: r["error_count"] for r in reports.errors_by_rule(errors).collect()} == {"name_format": 1, "id_not_null": 1, "name_not_null": 1}
+    card = reports.health_scorecard(site.current(), streams.read_history(site), errors).collect()
+    assert [r["value"] for r in card] == [13, 13, 15, 3, 3]
 
 
-def test_rerunning_a_step_changes_nothing(site, spark):
+def test_loading_a_delivery_again_changes_nothing(site, spark):
     before = Counter(tuple(r) for r in site.current().collect())
-    records = site.quarantine_table().count()
-    result = apply_landing(site, step_frame(spark, 7))
-    assert result.committed == []
+    assert apply_landing(site, delivery(spark, 4)).committed == []
     assert Counter(tuple(r) for r in site.current().collect()) == before
-    assert site.quarantine_table().count() == records

@@ -173,3 +173,15 @@ def test_folder_stream_ingest_picks_up_new_folders(spark, tables):
     want = replay(staged, start).final()
     assert bag(site.current()) == bag(want)
     assert sorted(site.applied_batch_ids()) == ids[:6]
+
+
+def test_a_refused_batch_ends_the_pipeline_run(spark):
+    from tidemark.plans.ingest import BatchRefusedError, run_pipeline
+
+    when = dt.datetime(2024, 1, 1)
+    rows = [("20240101000000", "full", i, "Ann" if i else "4nn", 30, when, when) for i in range(3)]
+    ddl = "batch_id string, load_type string, id bigint, name string, age bigint, batch_ts timestamp, landed_at timestamp"
+    site = Site(spark, tempfile.mkdtemp(prefix="site-"))
+    with pytest.raises(BatchRefusedError):
+        run_pipeline(site, TableLandingZone(spark.createDataFrame(rows, ddl)), "full")
+    assert site.current().count() == 0 and site.history_generation() == 0

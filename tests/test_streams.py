@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import history as h
 from tidemark.operators import profile
 from tidemark.operators.replay import ARRIVAL_ORDER, replay
+from tidemark.plans import jobs
 from tidemark.sources.site import Site
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import jobs as streams
@@ -30,7 +31,7 @@ def test_history_update_resumes_and_ignores_retries(spark, data_root):
     site.write_feed(feed.filter(F.col("_commit_version") > 40))
     # Rewriting commits already in place must not hand the stream new files.
     site.write_feed(feed.filter(F.col("_commit_version") <= 40))
-    streams.update_history(site, max_files=20)
+    streams.update_history(site)
     streams.update_history(site)
     assert bag(streams.read_history(site)) == bag(h.scd2_history(feed))
     assert bag(streams.read_operation_log(site)) == bag(h.operation_log(feed))
@@ -131,3 +132,9 @@ def test_bucket_count_is_fixed_per_generation(spark, data_root):
         streams.update_history(site, buckets=16)
     streams.full_refresh(site, buckets=16)
     assert bag(streams.read_history(site)) == bag(h.scd2_history(feed.filter(F.col("_commit_version") <= 5)))
+
+
+def test_quality_stream_reads_a_table_stored_as_a_folder(spark, data_root, scratch_dir):
+    tables = os.path.join(data_root, "sf0.001")
+    read_table(spark, tables, "landing").repartition(3).write.parquet(f"{scratch_dir}/landing.parquet")
+    assert bag(jobs.landing_quality_stream(spark, scratch_dir)) == bag(jobs.landing_quality_stream(spark, tables))

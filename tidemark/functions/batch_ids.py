@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 # A batch id is the batch time written yyyyMMddHHmmss (UTC).
 BATCH_ID_FORMAT = "yyyyMMddHHmmss"
 _BATCH_ID_RE = re.compile(r"\A[0-9]{14}\Z")
-_DIGITS_RE = re.compile(r"\A[0-9]+\Z")
 
 
 def is_batch_id(c: Column | str) -> Column:
@@ -20,11 +19,6 @@ def is_batch_id(c: Column | str) -> Column:
     return F.coalesce(c.rlike(r"\A[0-9]{14}\z"), F.lit(False))
 
 
-def is_digit_name(c: Column | str) -> Column:
-    c = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(c.rlike(r"\A[0-9]+\z"), F.lit(False))
-
-
 def batch_time(c: Column | str) -> Column:
     """The UTC instant a batch id names, or null when it is not a valid time."""
     c = F.col(c) if isinstance(c, str) else c
@@ -48,9 +42,5 @@ def check_batch_id(batch_id: str) -> datetime:
         raise ValueError(f"batch id {batch_id!r} is not a valid time") from exc
 
 
-def is_digit_text(name: str) -> bool:
-    return bool(_DIGITS_RE.match(name))
-
-
 def is_batch_text(name: str) -> bool:
     return bool(_BATCH_ID_RE.match(name))

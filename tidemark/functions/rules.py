@@ -75,6 +75,7 @@ def _full_match(pattern: str) -> str:
 def regex_match(name: str, column: str, pattern: str) -> Rule:
     """Fails a non-null value that does not wholly match ``pattern``; null passes."""
     java_pattern = _full_match(pattern)
+    sql_pattern = java_pattern.replace("\\", "\\\\").replace("'", "\\'")  # as a string literal of Spark SQL
     return Rule(
         name=name,
         column=column,
@@ -84,7 +85,7 @@ def regex_match(name: str, column: str, pattern: str) -> Rule:
             c.cast("string"),
             F.lit(f"' in column '{column}' does not match pattern '{pattern}'"),
         ),
-        description=f"`{column}` IS NOT NULL AND NOT regexp_like(`{column}`, '{java_pattern}')",
+        description=f"`{column}` IS NOT NULL AND NOT regexp_like(`{column}`, '{sql_pattern}')",
     )
 
 

@@ -274,16 +274,18 @@ def late_batches(landing: DataFrame) -> DataFrame:
     """Batches that arrived after a batch with a later batch id.
 
     Works on the per-batch summary (one row per landing folder): each batch is
-    compared with the ids of the batches that arrived strictly before it.
-    Ordering ties by batch id keeps a same-instant arrival from counting.
+    compared with the greatest id that arrived strictly before it, and only for
+    those found late are the batches that overtook them counted. Ordering ties by
+    batch id keeps a same-instant arrival from counting.
     """
     earlier = Window.orderBy("arrived_at", "batch_id").rowsBetween(Window.unboundedPreceding, -1)
-    overtaken = F.size(F.filter(F.collect_list("batch_id").over(earlier), lambda x: x > F.col("batch_id")))
+    arrivals = batch_arrivals(landing).select("batch_id", "arrived_at")
+    late = arrivals.withColumn("newest", F.max("batch_id").over(earlier)).filter("newest > batch_id")
+    other = arrivals.select(F.col("batch_id").alias("other_id"), F.col("arrived_at").alias("other_at"))
     return (
-        batch_arrivals(landing)
-        .withColumn("overtaken_by", overtaken.cast("bigint"))
-        .filter(F.col("overtaken_by") > 0)
-        .select("batch_id", "arrived_at", "overtaken_by")
+        late.join(other, (F.col("other_id") > F.col("batch_id")) & (F.col("other_at") < F.col("arrived_at")))
+        .groupBy("batch_id", "arrived_at")
+        .agg(F.count("*").alias("overtaken_by"))
     )
 
 

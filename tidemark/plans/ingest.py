@@ -21,7 +21,7 @@ from tidemark.functions.rules import DEFAULT_RULES, Rule
 from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators import history as h
 from tidemark.operators import loads
-from tidemark.operators.profile import DEFAULT_THRESHOLD, batch_quality_trend
+from tidemark.operators.profile import DEFAULT_THRESHOLD, batch_quality_trend, quarantine_gate
 from tidemark.operators.quarantine import QUARANTINE_COLUMNS, quarantine_records
 from tidemark.operators.replay import BATCH_ORDER, GIVEN_ORDER, Replay, replay
 from tidemark.operators.validate import real_batches, valid_rows
@@ -35,6 +35,10 @@ JOB_RUNS_DDL = (
 NEVER = 2.0
 
 
+class BatchRefusedError(RuntimeError):
+    """A batch has too many bad rows or repeated keys, so the pipeline run ends."""
+
+
 @dataclass
 class IngestResult:
     """What one run did: the per-batch verdicts and the replay it committed."""
@@ -193,14 +197,22 @@ def publish_landing(
     job_runs: DataFrame | None = None,
     rules: Sequence[Rule] = DEFAULT_RULES,
     threshold: float = DEFAULT_THRESHOLD,
+    repeated_keys: bool = False,
 ) -> None:
-    """Publish every real batch as the primary's jobs would: quarantine folders for all,
-    clean folders for the accepted ones.  No load."""
+    """Publish every real batch without loading any: quarantine folders for all, clean
+    folders for those whose share of bad rows passes the gate.
+
+    A batch that repeats a key can't be loaded, so it is left out too, unless
+    ``repeated_keys`` says to publish it as it is.
+    """
     spark = site.spark
     runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
     real = real_batches(landing)
     site.publish_quarantine(quarantine_records(real, runs, rules, keep_batch_id=True))
-    verdict = batch_quality_trend(real, threshold, rules).filter(~F.col("refused")).select("batch_id")
+    if repeated_keys:
+        verdict = quarantine_gate(real, threshold, rules).filter(~F.col("rejected")).select("batch_id")
+    else:
+        verdict = batch_quality_trend(real, threshold, rules).filter(~F.col("refused")).select("batch_id")
     clean = valid_rows(real, rules).join(broadcast_if_small(verdict), "batch_id")
     columns = spark.createDataFrame([], site.schema).columns
     site.publish_clean(clean.select(*columns, "batch_id"))
@@ -263,11 +275,15 @@ def run_pipeline(
 
     Several loads may be stacked before one history update; the history job
     picks up every commit not yet processed.  Returns the health scorecard.
+    A refused batch stops the run with ``BatchRefusedError`` before history and reports.
     """
     from tidemark.operators import reports
     from tidemark.streaming import jobs as streams
 
-    run_newest_batch(site, zone, load_type, job_runs, batch_id)
+    result = run_newest_batch(site, zone, load_type, job_runs, batch_id)
+    refused = [r["batch_id"] for r in result.verdicts.filter("status = 'refused'").collect()]
+    if refused:
+        raise BatchRefusedError(f"batch {refused[0]} was refused; history and reports are unchanged")
     streams.update_history(site)
     history = streams.read_history(site)
     quarantine = site.quarantine_table()

@@ -158,8 +158,8 @@ def publish_clean(spark: SparkSession, tables_dir: str, batch_id: str = "2024030
     """Publish one batch's valid rows if its gate passes; written twice, one copy remains."""
     site = _site(spark, "publish")
     batch = one_batch(_t(spark, tables_dir, "landing"), batch_id)
-    publish_landing(site, batch)
-    publish_landing(site, batch)
+    publish_landing(site, batch, repeated_keys=True)
+    publish_landing(site, batch, repeated_keys=True)
     if not site.has_clean(batch_id):
         return spark.createDataFrame([], site.schema)
     return site.read_clean(batch_id)
@@ -288,7 +288,7 @@ def history_full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scd2_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     site = _feed_site(spark, tables_dir, "scd2-stream")
-    streams.update_history(site, max_files=32)
+    streams.update_history(site)
     return streams.read_history(site)
 
 
@@ -311,7 +311,10 @@ def operation_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     from tidemark.sources.tables import SCHEMAS
 
-    return spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    path, reader = f"{tables_dir}/{name}.parquet", spark.readStream.schema(SCHEMAS[name])
+    if fs.is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def landing_quality_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

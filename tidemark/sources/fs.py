@@ -6,6 +6,8 @@ in the same run; data itself is always read and written by Spark.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """A folder Spark finished writing carries a ``_SUCCESS`` marker."""
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
@@ -58,15 +65,20 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir`` (else the warehouse)."""
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    Where it is unset, a session in one process gets a temporary folder of its own;
+    on a cluster the setting is required, as executors don't share local folders.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        # Without a checkpoint folder, fall back to the session's warehouse, which a
-        # cluster places on shared storage.
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_tidemark_state"
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = tempfile.mkdtemp(prefix="tidemark-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -20,7 +20,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.batch_ids import check_batch_id, is_batch_id, is_digit_name, is_digit_text
+from tidemark.functions.batch_ids import check_batch_id, is_batch_id, is_batch_text
 from tidemark.sources import fs
 
 LOAD_TYPES = ("full", "partial")
@@ -45,11 +45,11 @@ class TableLandingZone:
     def frame(self) -> DataFrame:
         return self.landing
 
-    def latest_batch_id(self, load_type: str, digits_only: bool = True) -> str:
-        """Greatest all-digit folder name under the root; other names are never chosen."""
+    def latest_batch_id(self, load_type: str) -> str:
+        """Greatest 14-digit folder name under the root; other names are never chosen."""
         _check_load_type(load_type)
         rows = self.landing.filter(F.col("load_type") == load_type)
-        rows = rows.filter(is_digit_name("batch_id") if digits_only else is_batch_id("batch_id"))
+        rows = rows.filter(is_batch_id("batch_id"))
         latest = rows.agg(F.max("batch_id")).first()[0]
         if latest is None:
             raise NoBatchError(f"no batch folder under the {load_type} root")
@@ -83,9 +83,9 @@ class FolderLandingZone:
     def folders(self, load_type: str) -> list[str]:
         return fs.list_dirs(self.spark, self.roots[load_type])
 
-    def latest_batch_id(self, load_type: str, digits_only: bool = True) -> str:
+    def latest_batch_id(self, load_type: str) -> str:
         _check_load_type(load_type)
-        names = [n for n in self.folders(load_type) if is_digit_text(n)]
+        names = [n for n in self.folders(load_type) if is_batch_text(n)]
         if not names:
             raise NoBatchError(f"no batch folder under {self.roots[load_type]}")
         return max(names)
@@ -107,17 +107,14 @@ class FolderLandingZone:
             F.col("_metadata.file_modification_time").alias("landed_at"),
         )
 
-    def stream(self, load_type: str, max_files: int | None = None) -> DataFrame:
+    def stream(self, load_type: str) -> DataFrame:
         """The folders of one root as a stream, oldest files first, as landing-frame rows.
 
-        New batch folders are picked up as they are moved into place; the batch id
-        comes from the folder name and ``landed_at`` from the file's write time.
+        New batch folders are picked up as they are moved into place. A trigger takes
+        every new file, so that no batch is divided between triggers. The batch id comes from the folder name and ``landed_at`` from the file's write time.
         """
         _check_load_type(load_type)
-        reader = self.spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        df = reader.parquet(f"{self.roots[load_type]}/*")
+        df = self.spark.readStream.schema(self.schema).parquet(f"{self.roots[load_type]}/*")
         folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
         return df.select(
             folder.alias("batch_id"),

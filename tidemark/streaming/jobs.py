@@ -41,19 +41,16 @@ def _run(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None
 
 
 def feed_stream(
-    spark: SparkSession, feed_root: str, max_files: int | None = None, schema: StructType | None = None
+    spark: SparkSession, feed_root: str, schema: StructType | None = None
 ) -> DataFrame:
     """The change feed as a stream, with its declared schema (``_commit_version`` stays bigint).
 
-    Commit folders are moved into place whole, so a micro-batch never holds
-    part of a commit.  The schema is fixed when the stream starts; after a full
+    Commit folders are moved into place whole and a micro-batch takes every new
+    file, so it never holds part of a commit.  The schema is fixed when the stream starts; after a full
     load changes the table's columns, restart with the site's new feed schema.
     """
     schema = schema or StructType.fromDDL(FEED_DDL)
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(feed_root).select(*schema.fieldNames())
+    return spark.readStream.schema(schema).parquet(feed_root).select(*schema.fieldNames())
 
 
 def copy_feed(spark: SparkSession, feed_root: str, out: str, checkpoint: str) -> DataFrame:
@@ -125,7 +122,6 @@ def update_history(
     keys: Sequence[str] = ("id",),
     payload: Sequence[str] = ("name", "age"),
     buckets: int = DEFAULT_HISTORY_BUCKETS,
-    max_files: int | None = None,
 ) -> dict[str, str]:
     """Fold the feed commits not yet processed into history and the operation log.
 
@@ -202,7 +198,7 @@ def update_history(
         )
         batch.unpersist()
 
-    _run(feed_stream(spark, site.feed_root, max_files, schema), paths["checkpoint"], fold)
+    _run(feed_stream(spark, site.feed_root, schema), paths["checkpoint"], fold)
     return paths
 
 
