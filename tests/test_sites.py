@@ -185,3 +185,14 @@ def test_a_refused_batch_ends_the_pipeline_run(spark):
     with pytest.raises(BatchRefusedError):
         run_pipeline(site, TableLandingZone(spark.createDataFrame(rows, ddl)), "full")
     assert site.current().count() == 0 and site.history_generation() == 0
+
+
+def test_a_corrected_batch_leaves_no_old_quarantine_records(spark):
+    when = dt.datetime(2024, 1, 1)
+    ddl = "batch_id string, load_type string, id bigint, name string, age bigint, batch_ts timestamp, landed_at timestamp"
+    site = Site(spark, tempfile.mkdtemp(prefix="site-"))
+    for first, errors in (("4nn", 1), ("Ann", 0)):
+        rows = [("20240101000000", "full", i, "Ann" if i else first, 30, when, when) for i in range(20)]
+        publish_landing(site, spark.createDataFrame(rows, ddl))
+        assert site.read_quarantine("20240101000000").count() == errors
+        assert site.read_clean("20240101000000").count() == 20 - errors

@@ -208,6 +208,7 @@ def publish_landing(
     spark = site.spark
     runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
     real = real_batches(landing)
+    site.blank_quarantine(real)
     site.publish_quarantine(quarantine_records(real, runs, rules, keep_batch_id=True))
     if repeated_keys:
         verdict = quarantine_gate(real, threshold, rules).filter(~F.col("rejected")).select("batch_id")

@@ -240,6 +240,18 @@ class Site:
         """Write records to ``quarantine/batch_id=<id>``; a batch without records gets no folder."""
         self._write_partitions(records, self.path("quarantine"))
 
+    def blank_quarantine(self, batches: DataFrame) -> None:
+        """Before ``batches`` (``batch_id``) are published again, empty the folders they already have.
+
+        A corrected batch without bad rows then leaves no records of its earlier attempt.
+        """
+        before = [n.split("=", 1)[1] for n in fs.list_dirs(self.spark, self.path("quarantine")) if n.startswith("batch_id=")]
+        if before:
+            again = batches.filter(F.col("batch_id").isin(before)).select("batch_id").distinct().collect()
+            for row in again:
+                none = self.spark.createDataFrame([], QUARANTINE_DDL)
+                none.write.mode("overwrite").parquet(self._batch_folder("quarantine", row["batch_id"]))
+
     def read_quarantine(self, batch_id: str) -> DataFrame:
         """A batch's published quarantine records; none when its folder does not exist."""
         folder = self._batch_folder("quarantine", batch_id)
