@@ -172,7 +172,7 @@ def test_folder_stream_ingest_picks_up_new_folders(spark, tables):
     staged = landing.filter(F.col("batch_id").isin(ids[:6]))
     want = replay(staged, start).final()
     assert bag(site.current()) == bag(want)
-    assert sorted(site.applied_batch_ids()) == ids[:6]
+    assert sorted(r["batch_id"] for r in site.applied().collect()) == ids[:6]
 
 
 def test_a_refused_batch_ends_the_pipeline_run(spark):

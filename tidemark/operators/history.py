@@ -54,15 +54,19 @@ def classify_changes(
     keys: Sequence[str] = DEFAULT_KEYS,
     payload: Sequence[str] = DEFAULT_PAYLOAD,
     sequence_col: str = "batch_ts",
+    commits: DataFrame | None = None,
 ) -> DataFrame:
     """One net event per key and batch time, with ``ends_version`` marking deletes/pre-images.
 
     For each key and batch time the event of the highest commit wins; inside a
     commit an upsert beats an ending event.  The output is hash-partitioned by
-    the keys.
+    the keys.  When ``feed`` holds only some keys of its commits, ``commits`` must
+    give the ``commit_batch_times`` of the whole commits.
     """
     keys, payload = list(keys), list(payload)
-    commits = broadcast_if_small(commit_batch_times(feed, sequence_col).select("_commit_version", "seq_at"))
+    if commits is None:
+        commits = commit_batch_times(feed, sequence_col)
+    commits = broadcast_if_small(commits.select("_commit_version", "seq_at"))
     events = (
         feed.select(*keys, *payload, "_change_type", "_commit_version")
         .join(commits, "_commit_version")

@@ -145,17 +145,22 @@ def replay(
     positions: dict[str, int] | None = None,
     first_commit: int = 1,
     verdicts: DataFrame | None = None,
+    plan: DataFrame | None = None,
 ) -> Replay:
     """Replay every accepted real batch of ``landing`` onto ``start``.
 
     A batch is refused when its bad-row rate is above ``threshold`` or its valid
     rows repeat a key.  An accepted full batch replaces the table with its valid
-    rows; an accepted partial batch upserts them.
+    rows; an accepted partial batch upserts them.  ``plan`` may pass an already
+    computed ``replay_plan``.
     """
     keys = list(keys)
     columns = list(start.columns)
     # The plan has one row per batch; it is fetched once, size-checked and broadcast.
-    plan = broadcast_if_small(replay_plan(landing, rules, threshold, order, positions, first_commit, verdicts))
+    if plan is None:
+        plan = replay_plan(landing, rules, threshold, order, positions, first_commit, verdicts)
+        plan = broadcast_if_small(plan)
+    before_first = plan.select(F.min("ord") - 1).scalar()
     small_plan = plan.select("batch_id", "ord", (F.col("load_type") == "full").alias("is_full"), "next_full")
     first_full = plan.select(F.min(F.when(F.col("load_type") == "full", F.col("ord")))).scalar()
 
@@ -171,7 +176,7 @@ def replay(
         )
     )
     start_rows = start.select(
-        *columns, F.lit(first_commit - 1).alias("ord"), F.lit(False).alias("is_full"), first_full.alias("nf"),
+        *columns, before_first.alias("ord"), F.lit(False).alias("is_full"), first_full.alias("nf"),
         F.lit(False).alias("is_batch"),
     )
     by_key = Window.partitionBy(*keys).orderBy("ord")

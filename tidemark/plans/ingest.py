@@ -4,7 +4,7 @@
 landing batches, gates them, publishes the clean rows, and commits every
 accepted batch to the site's current table and change feed, in batch order,
 arrival order or a given order.  A single scheduled run is the same call with a
-one-batch landing frame.  Batches the site has already handled are skipped, and
+one-batch landing frame.  Batches the site has already loaded are skipped, and
 every published folder is replaced per batch, so any rerun is harmless.
 """
 
@@ -16,23 +16,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.batch_ids import batch_time, is_batch_text
+from tidemark.functions.batch_ids import is_batch_text
 from tidemark.functions.rules import DEFAULT_RULES, Rule
 from tidemark.functions.sizing import broadcast_if_small
-from tidemark.operators import history as h
 from tidemark.operators import loads
-from tidemark.operators.profile import DEFAULT_THRESHOLD, batch_quality_trend, quarantine_gate
-from tidemark.operators.quarantine import QUARANTINE_COLUMNS, quarantine_records
-from tidemark.operators.replay import BATCH_ORDER, GIVEN_ORDER, Replay, replay
+from tidemark.operators.profile import DEFAULT_THRESHOLD, batch_quality_trend, quarantine_gate, rule_report
+from tidemark.operators.quarantine import quarantine_records
+from tidemark.operators.replay import BATCH_ORDER, GIVEN_ORDER, replay, replay_plan
 from tidemark.operators.validate import real_batches, valid_rows
-from tidemark.sources.site import Site
+from tidemark.sources.site import APPLIED_DDL, Site
 
 JOB_RUNS_DDL = (
     "run_id string, job_name string, site string, pipeline_id string, pipeline_name string, "
     "load_type string, batch_id string, started_at timestamp"
 )
-# A rate no batch can exceed: replicas trust the published data and never refuse on it.
-NEVER = 2.0
+# What a landing frame says about a delivery; its other columns are the batch's own.
+LANDING_COLUMNS = ("batch_id", "load_type", "landed_at")
 
 
 class BatchRefusedError(RuntimeError):
@@ -41,17 +40,49 @@ class BatchRefusedError(RuntimeError):
 
 @dataclass
 class IngestResult:
-    """What one run did: the per-batch verdicts and the replay it committed."""
+    """What one run did: a verdict per batch it handled and the commits it made."""
 
     verdicts: DataFrame
-    replay: Replay | None
     committed: list[int]
 
 
-def _pending(site: Site, landing: DataFrame) -> DataFrame:
-    done = site.applied_batch_ids()
-    real = real_batches(landing)
-    return real.filter(~F.col("batch_id").isin(sorted(done))) if done else real
+def _not_applied(site: Site, landing: DataFrame) -> DataFrame:
+    """Rows of real batches that the site has not loaded; a refused batch may be delivered again."""
+    done = site.applied().filter("status = 'applied'").select("batch_id")
+    return real_batches(landing).join(broadcast_if_small(done), "batch_id", "left_anti")
+
+
+def _load_published(
+    site: Site, source: Site, plan: DataFrame, verdicts: DataFrame
+) -> IngestResult:
+    """Load the clean batches of ``plan`` as ``source`` has published them, one commit each.
+
+    A single batch joins only its own keys with the current table, so a small one is
+    broadcast and the table is not shuffled.  Several batches are replayed at once.
+    """
+    rows = plan.select("batch_id", "load_type", "ord").orderBy("ord").collect()
+    handled = verdicts.join(plan.select("batch_id", F.col("ord").alias("commit_version")), "batch_id", "left").select(
+        "batch_id",
+        "load_type",
+        F.when(F.col("refused"), "refused").otherwise("applied").alias("status"),
+        F.col("commit_version").cast("bigint").alias("commit_version"),
+    )
+    if not rows:
+        return IngestResult(handled, [])
+    last, old = rows[-1], site.current()
+    if len(rows) == 1:
+        commit, when = last["ord"], plan.select("commit_ts").first()[0]
+        new = source.read_clean(last["batch_id"], own_schema=True)
+        if last["load_type"] == "full":
+            table, feed = new, loads.changes_from_full_load(old, new, commit, F.lit(when))
+        else:
+            table = loads.upsert(old, new, site.keys, check=False)
+            feed = loads.changes_from_upsert(old, new, commit, F.lit(when), site.keys)
+        site.commit_table(table, feed, handled, commit, last["batch_id"])
+    else:
+        clean = source.read_all_clean(old.schema).join(F.broadcast(plan.select("batch_id")), "batch_id", "left_semi")
+        site.commit_replay(replay(clean, old, site.keys, (), plan=plan), handled, last["ord"], last["batch_id"])
+    return IngestResult(handled, [r["ord"] for r in rows])
 
 
 def apply_landing(
@@ -62,58 +93,53 @@ def apply_landing(
     rules: Sequence[Rule] = DEFAULT_RULES,
     threshold: float = DEFAULT_THRESHOLD,
     lineage_site: str = "primary",
+    empty_batch: tuple[str, str] | None = None,
 ) -> IngestResult:
     """Validate, quarantine, gate, publish and load the batches of ``landing``.
 
     Effects, in this order: quarantine records of every batch (refused ones
     included) go to the published quarantine folder and the cumulative table;
     the clean rows of every accepted batch are published; each accepted batch
-    becomes one commit of the current table and the change feed.
+    becomes one commit of the current table and the change feed.  Published
+    folders are replaced per batch and the load is one folder move, so a run that
+    stops anywhere can simply be started again, with the same batches or others.
+
+    One batch keeps its own columns, and a full load gives them to the table;
+    several batches at once take the columns of the current table.
+    ``empty_batch`` names a delivered batch (id, load type) that holds no rows.
     """
     spark = site.spark
-    pending = _pending(site, landing).persist()
-    if pending.isEmpty():
-        pending.unpersist()
-        empty = spark.createDataFrame([], "batch_id string, load_type string, status string, commit_version bigint")
-        return IngestResult(empty, None, [])
-    runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
+    site.finish_load()
+    pending = _not_applied(site, landing)
+    # One quality line per batch, fetched once: it drives the gate and the load.
+    trend = broadcast_if_small(batch_quality_trend(pending, threshold, rules, site.keys[0]))
+    verdicts = trend.select("batch_id", "load_type", "refused")
+    if empty_batch and site.applied().filter(F.col("batch_id") == empty_batch[0]).isEmpty():
+        verdicts = spark.createDataFrame([(*empty_batch, False)], verdicts.schema)
+    handled = verdicts.select("batch_id", "refused").collect()
+    if not handled:
+        return IngestResult(spark.createDataFrame([], APPLIED_DDL), [])
+    accepted = [r["batch_id"] for r in handled if not r["refused"]]
 
-    records = quarantine_records(pending, runs, rules, site=lineage_site, keep_batch_id=True)
-    site.publish_quarantine(records)
-    batch_ids = [r[0] for r in pending.select("batch_id").distinct().collect()]
-    published = site.read_all_quarantine().filter(F.col("batch_id").isin(batch_ids))
-    site.append_quarantine(published)
-
-    # One quality line per batch, fetched once: it drives the gate and the applied log.
-    trend = broadcast_if_small(batch_quality_trend(pending, threshold, rules))
-    base = site.last_commit()
-    start = site.current()
-    rp = replay(pending, start, site.keys, rules, threshold, order, first_commit=base + 1, verdicts=trend)
-    accepted = rp.plan.select("batch_id")
-    clean = valid_rows(pending, rules).join(accepted, "batch_id").select(*start.columns, "batch_id")
-    site.publish_clean(clean)
-
-    plan_rows = rp.plan.select("batch_id", "ord").orderBy("ord").collect()
-    committed = []
-    if plan_rows:
-        rows = rp.rows.persist()
-        site.write_feed(rp.feed())
-        last = plan_rows[-1]
-        site.write_snapshot(rp.final(), last["ord"], last["batch_id"])
-        rows.unpersist()
-        committed = [r["ord"] for r in plan_rows]
-
-    verdicts = trend.join(
-        rp.plan.select("batch_id", F.col("ord").cast("bigint").alias("commit_version")), "batch_id", "left"
-    ).select(
-        "batch_id",
-        "load_type",
-        F.when(F.col("refused"), F.lit("refused")).otherwise(F.lit("applied")).alias("status"),
-        "commit_version",
-    )
-    site.record_applied(verdicts.coalesce(1))
-    pending.unpersist()
-    return IngestResult(site.applied().filter(F.col("batch_id").isin(batch_ids)), rp, committed)
+    runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
+    columns = [c for c in landing.columns if c not in LANDING_COLUMNS]
+    if len(handled) > 1:
+        columns = site.current().columns
+    payload = [c for c in columns if c != "batch_ts"]
+    site.blank_quarantine(verdicts)
+    site.publish_quarantine(quarantine_records(pending, runs, rules, payload, lineage_site, keep_batch_id=True))
+    site.append_quarantine(site.read_all_quarantine().join(F.broadcast(verdicts), "batch_id", "left_semi"))
+    site.withdraw_clean(verdicts.filter("refused"))
+    clean = valid_rows(pending, rules)
+    if len(handled) > 1:
+        fine = F.broadcast(verdicts.filter(~F.col("refused")))
+        site.publish_clean(clean.join(fine, "batch_id", "left_semi").select(*columns, "batch_id"))
+    elif accepted:
+        site.publish_clean_batch(clean.select(*columns), accepted[0])
+
+    first = site.last_commit() + 1
+    plan = broadcast_if_small(replay_plan(pending, rules, threshold, order, None, first, verdicts))
+    return _load_published(site, site, plan, verdicts)
 
 
 def run_newest_batch(
@@ -127,7 +153,9 @@ def run_newest_batch(
 ) -> IngestResult:
     """The scheduled job: take the newest (or the named) batch under one root and ingest it.
 
-    A partial load needs an existing current table.
+    A partial load needs an existing current table.  A full batch without rows
+    empties the table.  What each rule found in the batch is kept in the site's
+    ``rule_report/batch_id=<id>``.
     """
     if load_type == "partial" and not site.has_current():
         raise FileNotFoundError("a partial load needs an existing current table")
@@ -137,7 +165,11 @@ def run_newest_batch(
     if not is_batch_text(chosen):
         raise ValueError(f"{chosen!r} is not a batch id")
     batch = zone.read_batch(load_type, chosen)
-    return apply_landing(site, batch, job_runs, BATCH_ORDER, rules, threshold)
+    empty = (chosen, load_type) if batch.isEmpty() else None
+    result = apply_landing(site, batch, job_runs, BATCH_ORDER, rules, threshold, empty_batch=empty)
+    if not result.verdicts.isEmpty():
+        site.write_rule_report(rule_report(batch, rules))
+    return result
 
 
 def replica_apply(
@@ -152,43 +184,25 @@ def replica_apply(
     skipped, so a blank or repeated id never replays a batch twice.  Each batch's
     published quarantine records are appended once, original lineage kept.
     """
-    chosen: list[tuple[str, str]] = []
+    replica.finish_load()
     published = primary.clean_ids()
+    chosen: dict[str, str] = {}
     for batch_id, load_type in batches:
         bid = batch_id or (published[-1] if published else None)
-        if not bid or not primary.has_clean(bid):
+        if bid not in published:
             raise FileNotFoundError(f"no published clean batch {batch_id!r}")
-        if bid not in [b for b, _ in chosen]:
-            chosen.append((bid, load_type))
-    done = replica.applied_batch_ids()
-    todo = [(b, lt) for b, lt in chosen if b not in done]
-    spark = replica.spark
-    if not todo:
-        return IngestResult(replica.applied().filter(F.lit(False)), None, [])
-    types = F.create_map(*[x for b, lt in todo for x in (F.lit(b), F.lit(lt))])
-    ids = [b for b, _ in todo]
-    clean = (
-        primary.read_all_clean()
-        .filter(F.col("batch_id").isin(ids))
-        .withColumn("load_type", types[F.col("batch_id")])
+        chosen.setdefault(bid, load_type)
+    ranked = [(b, load_type, False, i) for i, (b, load_type) in enumerate(chosen.items())]
+    asked = replica.spark.createDataFrame(ranked, "batch_id string, load_type string, refused boolean, rank int")
+    todo = broadcast_if_small(asked.join(replica.applied(), "batch_id", "left_anti"))
+    quarantine = primary.read_all_quarantine().join(todo, "batch_id", "left_semi")
+    replica.append_quarantine(quarantine)
+    positions = {b: i for i, b in enumerate(chosen)}
+    first = replica.last_commit() + 1
+    plan = broadcast_if_small(
+        replay_plan(todo, order=GIVEN_ORDER, positions=positions, first_commit=first, verdicts=todo)
     )
-    quarantine = primary.read_all_quarantine().filter(F.col("batch_id").isin(ids))
-    replica.append_quarantine(quarantine.select(*QUARANTINE_COLUMNS, "batch_id"))
-    positions = {b: i for i, (b, _) in enumerate(todo)}
-    base = replica.last_commit()
-    start = replica.current()
-    rp = replay(clean, start, replica.keys, (), NEVER, GIVEN_ORDER, positions, first_commit=base + 1)
-    plan_rows = rp.plan.select("batch_id", "ord").orderBy("ord").collect()
-    if plan_rows:
-        replica.write_feed(rp.feed())
-        last = plan_rows[-1]
-        replica.write_snapshot(rp.final(), last["ord"], last["batch_id"])
-    verdicts = spark.createDataFrame(
-        [(r["batch_id"], dict(todo)[r["batch_id"]], "applied", int(r["ord"])) for r in plan_rows],
-        "batch_id string, load_type string, status string, commit_version bigint",
-    )
-    replica.record_applied(verdicts)
-    return IngestResult(verdicts, rp, [r["ord"] for r in plan_rows])
+    return _load_published(replica, primary, plan, todo)
 
 
 def publish_landing(
@@ -211,59 +225,16 @@ def publish_landing(
     site.blank_quarantine(real)
     site.publish_quarantine(quarantine_records(real, runs, rules, keep_batch_id=True))
     if repeated_keys:
-        verdict = quarantine_gate(real, threshold, rules).filter(~F.col("rejected")).select("batch_id")
+        gate = quarantine_gate(real, threshold, rules).select("batch_id", F.col("rejected").alias("refused"))
     else:
-        verdict = batch_quality_trend(real, threshold, rules).filter(~F.col("refused")).select("batch_id")
-    clean = valid_rows(real, rules).join(broadcast_if_small(verdict), "batch_id")
+        gate = batch_quality_trend(real, threshold, rules).select("batch_id", "refused")
+    gate = broadcast_if_small(gate)
+    site.withdraw_clean(gate.filter("refused"))
+    clean = valid_rows(real, rules).join(gate.filter("not refused"), "batch_id")
     columns = spark.createDataFrame([], site.schema).columns
     site.publish_clean(clean.select(*columns, "batch_id"))
 
 
-def replace_table(
-    site: Site,
-    batch: DataFrame,
-    rules: Sequence[Rule],
-    job_runs: DataFrame | None = None,
-    threshold: float = DEFAULT_THRESHOLD,
-) -> IngestResult:
-    """A full load of one batch whose columns may differ from the current table's.
-
-    The batch is validated with ``rules`` (written for its own columns),
-    quarantined, gated and published like any batch.  If accepted, its valid
-    rows become the table, columns included, and the commit's feed deletes
-    every old row in the old columns and inserts every new row in the new ones.
-    """
-    spark = site.spark
-    pending = _pending(site, batch)
-    ids = [r[0] for r in pending.select("batch_id", "load_type").distinct().collect()]
-    if not ids:
-        return IngestResult(site.applied().filter(F.lit(False)), None, [])
-    if len(ids) != 1:
-        raise ValueError("replace_table loads exactly one batch")
-    batch_id = ids[0]
-    columns = [c for c in pending.columns if c not in ("batch_id", "load_type", "landed_at")]
-    payload = [c for c in columns if c != "batch_ts"]
-    runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
-    site.publish_quarantine(quarantine_records(pending, runs, rules, payload, keep_batch_id=True))
-    site.append_quarantine(site.read_all_quarantine().filter(F.col("batch_id") == batch_id))
-    verdict = batch_quality_trend(pending, threshold, rules, site.keys[0]).first()
-    commit = site.last_commit() + 1
-    status, version = "refused", None
-    if not verdict["refused"]:
-        new = valid_rows(pending, rules).select(*columns)
-        site.publish_clean(new.withColumn("batch_id", F.lit(batch_id)))
-        clean = site.read_clean(batch_id, own_schema=True).select(*columns)
-        old = site.current()
-        site.write_feed(loads.changes_from_full_load(old, clean, commit, batch_time(F.lit(batch_id))))
-        site.write_snapshot(clean, commit, batch_id)
-        status, version = "applied", commit
-    verdicts = spark.createDataFrame(
-        [(batch_id, "full", status, version)], "batch_id string, load_type string, status string, commit_version bigint"
-    )
-    site.record_applied(verdicts)
-    return IngestResult(verdicts, None, [version] if version else [])
-
-
 def run_pipeline(
     site: Site,
     zone,

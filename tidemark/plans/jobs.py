@@ -45,14 +45,25 @@ def _commit_time(batch_id: str):
 # -- loads ----------------------------------------------------------------------
 
 
+def _load_valid_rows(spark: SparkSession, tables_dir: str, batch_id: str, load_type: str) -> DataFrame:
+    """Load one batch's valid rows whatever its share of bad rows; only repeated ids refuse it."""
+    site = _site(spark, f"{load_type}-rows")
+    site.bootstrap(_t(spark, tables_dir, "bronze_current"))
+    rows = _batch_valid(spark, tables_dir, batch_id)
+    loads.require_unique_keys(rows, site.keys)
+    site.publish_clean_batch(rows, batch_id)
+    replica_apply(site, site, [(batch_id, load_type)])
+    return site.current()
+
+
 def full_load(spark: SparkSession, tables_dir: str, batch_id: str = "20240304000000") -> DataFrame:
-    """The current table after a full load of one batch's valid rows."""
-    return loads.full_load(_t(spark, tables_dir, "bronze_current"), _batch_valid(spark, tables_dir, batch_id))
+    """The current table after a full load of one batch's valid rows, stored as a new snapshot."""
+    return _load_valid_rows(spark, tables_dir, batch_id, "full")
 
 
 def upsert(spark: SparkSession, tables_dir: str, batch_id: str = "20240303060000") -> DataFrame:
-    """The current table after upserting one batch's valid rows."""
-    return loads.upsert(_t(spark, tables_dir, "bronze_current"), _batch_valid(spark, tables_dir, batch_id))
+    """The current table after upserting one batch's valid rows, stored as a new snapshot."""
+    return _load_valid_rows(spark, tables_dir, batch_id, "partial")
 
 
 def changes_from_full_load(spark: SparkSession, tables_dir: str, batch_id: str = "20240304000000") -> DataFrame:
@@ -75,20 +86,22 @@ def _replay(spark: SparkSession, tables_dir: str, order: str = BATCH_ORDER):
     return replay(_t(spark, tables_dir, "landing"), _t(spark, tables_dir, "bronze_current"), order=order)
 
 
-def landing_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed that loading every landing batch in batch order produces."""
-    return _replay(spark, tables_dir).feed()
+def _loaded(spark: SparkSession, tables_dir: str, name: str) -> Site:
+    """A site started from ``bronze_current`` that has loaded every landing batch in batch order."""
+    site = _site(spark, name)
+    site.bootstrap(_t(spark, tables_dir, "bronze_current"))
+    apply_landing(site, _t(spark, tables_dir, "landing"), _t(spark, tables_dir, "job_runs"), BATCH_ORDER)
+    return site
 
 
-def _stored_landing_feed(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """The replayed feed, stored per commit as a site keeps it, then read back."""
-    site = _site(spark, name)
-    site.write_feed(_replay(spark, tables_dir).feed())
-    return site.feed()
+def landing_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feed that loading every landing batch in batch order leaves, one stored commit per batch."""
+    return _loaded(spark, tables_dir, "landing-feed").feed()
 
 
 def landing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return h.scd2_history(_stored_landing_feed(spark, tables_dir, "landing-history"))
+    """SCD2 history of the table while every landing batch is loaded in batch order."""
+    return h.scd2_history(_loaded(spark, tables_dir, "landing-history").feed())
 
 
 def landing_operation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,12 +112,10 @@ def landing_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landing batch in batch order into a site started from ``bronze_current``.
 
     Writes quarantine for every batch, clean folders for accepted ones, one feed
-    commit per accepted batch and the final snapshot, then brings history and
+    commit per accepted batch and the tables they leave, then brings history and
     the operation log up to date.  Returns the final current table.
     """
-    site = _site(spark, "backfill")
-    site.bootstrap(_t(spark, tables_dir, "bronze_current"))
-    apply_landing(site, _t(spark, tables_dir, "landing"), _t(spark, tables_dir, "job_runs"), BATCH_ORDER)
+    site = _loaded(spark, tables_dir, "backfill")
     streams.update_history(site)
     return site.current()
 
@@ -112,23 +123,23 @@ def landing_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reconcile_current_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids where the arrival-order current table and batch-order open history disagree."""
     current = _replay(spark, tables_dir, ARRIVAL_ORDER).final()
-    history = h.active_versions(h.scd2_history(_stored_landing_feed(spark, tables_dir, "reconcile")))
+    history = h.active_versions(h.scd2_history(_replay(spark, tables_dir).feed()))
     return reports.reconcile(current, history)
 
 
 def replica_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows where a replica replaying the published clean batches differs from the primary."""
-    landing = _t(spark, tables_dir, "landing")
-    start = _t(spark, tables_dir, "bronze_current")
-    primary = _site(spark, "parity-primary")
-    publish_landing(primary, landing, _t(spark, tables_dir, "job_runs"))
+    primary = _loaded(spark, tables_dir, "parity-primary")
     replica = _site(spark, "parity-replica")
-    replica.bootstrap(start)
-    types = landing.filter(F.col("batch_id").isin(primary.clean_ids())).select("batch_id", "load_type").distinct()
-    pairs = sorted((r[0], r[1]) for r in types.collect())
-    replica_apply(replica, primary, pairs)
-    expected = replay(landing, start).final()
-    return reports.table_difference(expected, replica.current(), "primary", "replica")
+    replica.bootstrap(_t(spark, tables_dir, "bronze_current"))
+    loaded = primary.applied().filter("status = 'applied'").orderBy("batch_id")
+    replica_apply(replica, primary, [(r["batch_id"], r["load_type"]) for r in loaded.collect()])
+    return site_difference(primary, replica)
+
+
+def site_difference(primary: Site, replica: Site) -> DataFrame:
+    """Rows that only one of two sites has stored in its current table."""
+    return reports.table_difference(primary.current(), replica.current(), "primary", "replica")
 
 
 # -- scheduled site jobs --------------------------------------------------------

@@ -29,11 +29,6 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
-def is_complete(spark: SparkSession, path: str) -> bool:
-    """A folder Spark finished writing carries a ``_SUCCESS`` marker."""
-    return exists(spark, path.rstrip("/") + "/_SUCCESS")
-
-
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
     p, fs = _path(spark, path)
@@ -47,14 +42,16 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Move a folder into place; atomic on HDFS-like stores."""
+def move(spark: SparkSession, src: str, dst: str) -> None:
+    """Move a folder to a place not yet taken; atomic on HDFS-like stores."""
     ps, fs = _path(spark, src)
     pd, _ = _path(spark, dst)
-    parent = pd.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    return bool(fs.rename(ps, pd))
+    # A rename onto an existing folder would put the source inside it.
+    if fs.exists(pd):
+        raise FileExistsError(f"{dst} is already there")
+    fs.mkdirs(pd.getParent())
+    if not fs.rename(ps, pd):
+        raise RuntimeError(f"could not move {src} to {dst}")
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

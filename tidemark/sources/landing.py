@@ -95,10 +95,15 @@ class FolderLandingZone:
         path = f"{self.roots[load_type]}/{batch_id}"
         if not fs.exists(self.spark, path):
             raise NoBatchError(f"no batch {batch_id!r} under {self.roots[load_type]}")
-        return self._read(path, load_type).filter(F.col("batch_id") == batch_id)
+        declared = self.spark.read.schema(self.schema).parquet(path)
+        # A full load may bring other columns than the declared ones.
+        own = load_type == "full" and declared.inputFiles()
+        return self._landed(self.spark.read.parquet(path) if own else declared, load_type)
 
     def _read(self, path: str, load_type: str) -> DataFrame:
-        df = self.spark.read.schema(self.schema).parquet(path)
+        return self._landed(self.spark.read.schema(self.schema).parquet(path), load_type)
+
+    def _landed(self, df: DataFrame, load_type: str) -> DataFrame:
         folder = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
         return df.select(
             folder.alias("batch_id"),

@@ -3,19 +3,21 @@ quarantine, history and operation log.
 
 Layout under the site root (all Parquet):
 
-* ``current/v<commit>_<batch id>/``: one snapshot per commit; the newest
-  complete one is the current table.  Older snapshots stay for time travel.
-* ``feed/_commit_version=<n>/``: the change feed, one folder per commit, moved
-  into place whole so a stream never sees half a commit.
-* ``applied/``: one row per batch the site has applied (or refused), for
-  idempotent reruns.
+* ``current/v<commit>_<batch id>/``: one folder per load, moved into place whole.
+  It holds the ``table``, the ``batches`` applied so far, the commits that are new
+  in the ``feed`` and, after a load of several batches, the ``versions`` from which
+  the table after each of them can be read.  The newest folder is the current
+  state; older ones serve time travel only and can be removed at any time.
+* ``feed/_commit_version=<n>/``: the change feed, one folder per commit.  Folders
+  come here from the load that made them; a load that was stopped before this
+  last step is finished by the next run (``finish_load``).
 * ``clean/batch_id=<id>/`` and ``quarantine/batch_id=<id>/``: the published
-  batch, all a second site needs.  Rewrites replace only that batch's folder.
+  batch, all a second site needs.  Rewrites replace only that batch's folder; the
+  clean rows of a batch that is refused later move to ``withdrawn/``.
 * ``quarantine_table/batch_id=<id>/``: the cumulative quarantine table, one
   folder per batch, so adding a batch twice replaces instead of doubling.
-* ``history/g<n>/`` and ``oplog/g<n>/`` with their stream checkpoints under
-  ``_checkpoints/g<n>/``: generation ``n`` of history; a full refresh starts the
-  next generation.
+* ``history/g<n>/`` with its stream checkpoint under ``_checkpoints/g<n>/``:
+  generation ``n`` of history and operation log; a full refresh starts the next.
 
 This is an output convention, not a transaction log: it assumes one writer per
 site and atomic folder rename.
@@ -33,6 +35,7 @@ from pyspark.sql.types import StructType
 
 from tidemark.operators.loads import FEED_DDL
 from tidemark.operators.quarantine import QUARANTINE_COLUMNS, QUARANTINE_DDL
+from tidemark.operators.replay import Replay
 from tidemark.sources import fs
 
 CURRENT_DDL = "id bigint, name string, age bigint, batch_ts timestamp"
@@ -45,6 +48,10 @@ def _snapshot_name(commit: int, batch_id: str) -> str:
     return f"v{commit:010d}_{batch_id}"
 
 
+def _version_of(folder: str) -> int:
+    return int(folder.removeprefix("_commit_version="))
+
+
 def _parse_snapshot(name: str) -> tuple[int, str] | None:
     if not name.startswith("v") or "_" not in name:
         return None
@@ -77,13 +84,11 @@ class Site:
 
     # -- current table -----------------------------------------------------
     def snapshots(self) -> list[tuple[int, str]]:
-        """Complete snapshots as ``(commit, batch id)``, oldest first."""
-        out = []
-        for name in fs.list_dirs(self.spark, self.path("current")):
-            parsed = _parse_snapshot(name)
-            if parsed and fs.is_complete(self.spark, self.path("current", name)):
-                out.append(parsed)
-        return sorted(out)
+        """Snapshots as ``(commit, batch id)``, oldest first."""
+        return sorted(filter(None, map(_parse_snapshot, fs.list_dirs(self.spark, self.path("current")))))
+
+    def _snapshot_path(self, commit: int, batch_id: str, part: str) -> str:
+        return self.path("current", _snapshot_name(commit, batch_id), part)
 
     def last_commit(self) -> int:
         snaps = self.snapshots()
@@ -97,7 +102,19 @@ class Site:
 
     def snapshot(self, commit: int, batch_id: str) -> DataFrame:
         """One snapshot, with the columns it was written with (a full load may change them)."""
-        return self.spark.read.parquet(self.path("current", _snapshot_name(commit, batch_id)))
+        return self.spark.read.parquet(self._snapshot_path(commit, batch_id, "table"))
+
+    def table_after(self, commit: int) -> DataFrame:
+        """The current table as commit ``commit`` left it."""
+        before = None
+        for last, batch_id in self.snapshots():
+            if last == commit:
+                return self.snapshot(last, batch_id)
+            if before is not None and before < commit < last:
+                rows = self.spark.read.parquet(self._snapshot_path(last, batch_id, "versions"))
+                return Replay(None, rows, self.snapshot(last, batch_id).columns).state_after(commit)
+            before = last
+        raise LookupError(f"no stored table for commit {commit}")
 
     def has_current(self) -> bool:
         return bool(self.snapshots())
@@ -111,29 +128,54 @@ class Site:
         if self.has_current():
             return
         versions = self.feed_versions()
-        self.write_snapshot(table, versions[-1] if versions else 0, INITIAL)
+        none = self.spark.createDataFrame([], APPLIED_DDL)
+        self._store_load(table, None, none, versions[-1] if versions else 0, INITIAL, None)
 
-    def write_snapshot(self, table: DataFrame, commit: int, batch_id: str) -> None:
-        dst = self.path("current", _snapshot_name(commit, batch_id))
-        self._write_then_move(table, dst)
+    def commit_table(self, table: DataFrame, feed: DataFrame, batches: DataFrame, commit: int, batch_id: str) -> None:
+        """Make ``table`` the current table and add ``feed``, its one commit, to the change feed."""
+        self._store_load(table, feed, batches, commit, batch_id, None)
+        self.finish_load()
+
+    def commit_replay(self, replayed: Replay, batches: DataFrame, commit: int, batch_id: str) -> None:
+        """Store a replay of several batches: the final table and one feed commit per batch.
+
+        The replayed rows are written once; table and feed are derived from them.
+        """
+        self._store_load(None, None, batches, commit, batch_id, replayed)
+        self.finish_load()
 
-    def _write_then_move(self, df: DataFrame, dst: str, partition_by: Sequence[str] = ()) -> None:
+    def _store_load(
+        self,
+        table: DataFrame | None,
+        feed: DataFrame | None,
+        batches: DataFrame,
+        commit: int,
+        batch_id: str,
+        replayed: Replay | None,
+    ) -> None:
+        """Write all parts of a load to a staging folder, then move it into place in one step."""
         staging = self.path("_staging", uuid.uuid4().hex)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(staging)
-        if not fs.rename(self.spark, staging, dst):
-            fs.remove_own(self.spark, staging)
-            raise RuntimeError(f"could not move {staging} to {dst}")
+        if replayed is not None:
+            replayed.rows.write.parquet(f"{staging}/versions")
+            stored = Replay(replayed.plan, self.spark.read.parquet(f"{staging}/versions"), replayed.columns)
+            table, feed = stored.final(), stored.feed()
+        table.write.parquet(f"{staging}/table")
+        if feed is not None:
+            self._write_commits(feed, f"{staging}/feed")
+        earlier = self.applied().join(batches.select("batch_id"), "batch_id", "left_anti")
+        earlier.unionByName(batches).coalesce(1).write.parquet(f"{staging}/batches")
+        fs.move(self.spark, staging, self.path("current", _snapshot_name(commit, batch_id)))
+
+    def finish_load(self) -> None:
+        """Move the newest load's commits to the feed, if a stop has left any behind."""
+        for last in self.snapshots()[-1:]:
+            new = self._snapshot_path(*last, "feed")
+            for name in sorted(fs.list_dirs(self.spark, new), key=_version_of):
+                fs.move(self.spark, f"{new}/{name}", f"{self.feed_root}/{name}")
 
     # -- change feed -------------------------------------------------------
     def feed_versions(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, self.feed_root):
-            if name.startswith("_commit_version="):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        return sorted(_version_of(name) for name in fs.list_dirs(self.spark, self.feed_root))
 
     def feed_schema(self) -> StructType:
         """The feed's columns: the union of every commit's columns, ``_commit_version`` bigint.
@@ -163,35 +205,29 @@ class Site:
         a retried write must not give a stream new files to count twice.
         """
         staging = self.path("_staging", uuid.uuid4().hex)
-        # Range-partition by commit and key: each task then writes into one or two
-        # commit folders, instead of every task writing a file into every commit.
-        clustered = feed.repartitionByRange("_commit_version", *[k for k in self.keys if k in feed.columns])
-        clustered.write.mode("overwrite").partitionBy("_commit_version").parquet(staging)
+        self._write_commits(feed, staging)
         existing = set(self.feed_versions())
         moved = []
-        for name in sorted(fs.list_dirs(self.spark, staging), key=lambda n: int(n.split("=", 1)[1])):
-            version = int(name.split("=", 1)[1])
-            if version in existing:
-                continue
-            fs.rename(self.spark, f"{staging}/{name}", f"{self.feed_root}/{name}")
-            moved.append(version)
+        for name in sorted(fs.list_dirs(self.spark, staging), key=_version_of):
+            if _version_of(name) not in existing:
+                fs.move(self.spark, f"{staging}/{name}", f"{self.feed_root}/{name}")
+                moved.append(_version_of(name))
         fs.remove_own(self.spark, staging)
         return moved
 
+    def _write_commits(self, feed: DataFrame, path: str) -> None:
+        # Range-partition by commit and key: each task then writes into one or two
+        # commit folders, instead of every task writing a file into every commit.
+        clustered = feed.repartitionByRange("_commit_version", *[k for k in self.keys if k in feed.columns])
+        clustered.write.partitionBy("_commit_version").parquet(path)
+
     # -- applied batches ---------------------------------------------------
     def applied(self) -> DataFrame:
-        if not fs.exists(self.spark, self.path("applied")):
+        """One row per batch that the current table has taken in or refused."""
+        snaps = self.snapshots()
+        if not snaps:
             return self.spark.createDataFrame([], APPLIED_DDL)
-        return self.spark.read.schema(APPLIED_DDL).parquet(self.path("applied"))
-
-    def applied_batch_ids(self) -> set[str]:
-        """Batch ids this site has handled; at most one row per batch, a driver-sized set."""
-        return {r[0] for r in self.applied().select("batch_id").distinct().collect()}
-
-    def record_applied(self, rows: DataFrame) -> None:
-        rows.select("batch_id", "load_type", "status", F.col("commit_version").cast("bigint")).write.mode(
-            "append"
-        ).parquet(self.path("applied"))
+        return self.spark.read.schema(APPLIED_DDL).parquet(self._snapshot_path(*snaps[-1], "batches"))
 
     # -- published batches ---------------------------------------------------
     def _write_partitions(self, df: DataFrame, root: str) -> None:
@@ -210,6 +246,24 @@ class Site:
         """Write valid rows to ``clean/batch_id=<id>``, replacing earlier attempts."""
         self._write_partitions(rows, self.path("clean"))
 
+    def publish_clean_batch(self, rows: DataFrame, batch_id: str) -> None:
+        """Publish one batch with the columns that it has; one without rows gets a folder too."""
+        rows.write.mode("overwrite").parquet(self._batch_folder("clean", batch_id))
+
+    def withdraw_clean(self, batches: DataFrame) -> None:
+        """Take back the clean rows published earlier for ``batches``, which are refused now."""
+        for batch_id in self._among(batches, "clean"):
+            aside = self.path("withdrawn", f"{batch_id}-{uuid.uuid4().hex[:12]}")
+            fs.move(self.spark, self._batch_folder("clean", batch_id), aside)
+
+    def _among(self, batches: DataFrame, area: str) -> list[str]:
+        """The ids in ``batches`` that already have a folder in ``area``."""
+        names = [n.split("=", 1)[1] for n in fs.list_dirs(self.spark, self.path(area)) if n.startswith("batch_id=")]
+        if not names:
+            return []
+        there = self.spark.createDataFrame([(n,) for n in names], "batch_id string")
+        return [r[0] for r in batches.join(F.broadcast(there), "batch_id").select("batch_id").distinct().collect()]
+
     def clean_ids(self) -> list[str]:
         return sorted(
             n.split("=", 1)[1] for n in fs.list_dirs(self.spark, self.path("clean")) if n.startswith("batch_id=")
@@ -232,9 +286,10 @@ class Site:
             return self.spark.read.parquet(folder)
         return self.spark.read.schema(self.schema).parquet(folder)
 
-    def read_all_clean(self) -> DataFrame:
-        """Every published clean batch with its ``batch_id``."""
-        return self.spark.read.schema(f"{self.schema}, batch_id string").parquet(self.path("clean"))
+    def read_all_clean(self, columns: StructType | None = None) -> DataFrame:
+        """Every published clean batch with its ``batch_id``, in the given columns."""
+        schema = StructType(list((columns or StructType.fromDDL(self.schema)).fields)).add("batch_id", "string")
+        return self.spark.read.schema(schema).parquet(self.path("clean"))
 
     def publish_quarantine(self, records: DataFrame) -> None:
         """Write records to ``quarantine/batch_id=<id>``; a batch without records gets no folder."""
@@ -245,12 +300,10 @@ class Site:
 
         A corrected batch without bad rows then leaves no records of its earlier attempt.
         """
-        before = [n.split("=", 1)[1] for n in fs.list_dirs(self.spark, self.path("quarantine")) if n.startswith("batch_id=")]
-        if before:
-            again = batches.filter(F.col("batch_id").isin(before)).select("batch_id").distinct().collect()
-            for row in again:
+        for area in ("quarantine", "quarantine_table"):
+            for batch_id in self._among(batches, area):
                 none = self.spark.createDataFrame([], QUARANTINE_DDL)
-                none.write.mode("overwrite").parquet(self._batch_folder("quarantine", row["batch_id"]))
+                none.write.mode("overwrite").parquet(self._batch_folder(area, batch_id))
 
     def read_quarantine(self, batch_id: str) -> DataFrame:
         """A batch's published quarantine records; none when its folder does not exist."""
@@ -268,6 +321,10 @@ class Site:
         """Add records to the cumulative table, once per ``batch_id`` (a rerun replaces)."""
         self._write_partitions(records.select(*QUARANTINE_COLUMNS, "batch_id"), self.path("quarantine_table"))
 
+    def write_rule_report(self, report: DataFrame) -> None:
+        """Keep what each rule found in a batch, under ``rule_report/batch_id=<id>``."""
+        self._write_partitions(report, self.path("rule_report"))
+
     def quarantine_table(self) -> DataFrame:
         if not fs.exists(self.spark, self.path("quarantine_table")):
             return self.spark.createDataFrame([], QUARANTINE_DDL)
@@ -284,9 +341,4 @@ class Site:
 
     def history_paths(self, generation: int | None = None) -> dict[str, str]:
         g = self.history_generation() if generation is None else generation
-        return {
-            "history": self.path("history", f"g{g}"),
-            "oplog": self.path("oplog", f"g{g}"),
-            "state": self.path("history_state", f"g{g}"),
-            "checkpoint": self.path("_checkpoints", f"g{g}", "history"),
-        }
+        return {"history": self.path("history", f"g{g}"), "checkpoint": self.path("_checkpoints", f"g{g}", "history")}

@@ -26,7 +26,10 @@ from tidemark.sources import fs
 from tidemark.sources.site import Site
 
 FEED_COLUMNS = [c.strip().split(" ")[0] for c in FEED_DDL.split(",")]
-DEFAULT_HISTORY_BUCKETS = 64
+# Feed rows per history bucket when a generation starts; at least 8 buckets.
+ROWS_PER_BUCKET = 1_000_000
+INDEX_DDL = "part string, bucket int, folder string, buckets int"
+LOG_DDL = "source_batch string, inserts bigint, updates bigint, deletes bigint, logged_at timestamp"
 
 
 def _run(stream: DataFrame, checkpoint: str, fn: Callable[[DataFrame, int], None], mode: str = "append") -> None:
@@ -76,52 +79,26 @@ def _bucket(keys: Sequence[str], buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
-def _replace_buckets(site: Site, rows: DataFrame, path: str) -> None:
-    """Replace the ``_bucket`` folders present in ``rows`` under ``path``.
-
-    ``rows`` is derived from the same folders, and Spark does not overwrite a
-    path it reads in the same plan, so the new contents are written to a
-    staging folder first and copied in from there.
-    """
-    if not fs.exists(site.spark, path):
-        rows.repartition("_bucket").write.partitionBy("_bucket").parquet(path)
-        return
-    staging = site.path("_staging", uuid.uuid4().hex)
-    rows.repartition("_bucket").write.mode("overwrite").partitionBy("_bucket").parquet(staging)
-    (
-        site.spark.read.schema(rows.schema)
-        .parquet(staging)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("_bucket")
-        .parquet(path)
-    )
-    fs.remove_own(site.spark, staging)
-
-
-def _check_buckets(site: Site, paths: dict[str, str], buckets: int) -> None:
-    """Keys hash to the same bucket on every run of a generation: refuse another count."""
-    marker_root = paths["checkpoint"] + "_buckets"
-    marks = fs.list_dirs(site.spark, marker_root)
-    if not marks:
-        fs.mkdirs(site.spark, f"{marker_root}/{buckets}")
-    elif marks != [str(buckets)]:
-        raise ValueError(
-            f"history of this generation uses {marks[0]} buckets, not {buckets}; start a full refresh to change it"
-        )
+def _history_index(site: Site, root: str) -> list:
+    """Where each stored bucket of history and state lies: the newest step's index."""
+    steps = fs.list_dirs(site.spark, root)
+    if not steps:
+        return []
+    return site.spark.read.schema(INDEX_DDL).parquet(f"{root}/{max(steps)}/index").collect()
 
 
-def _stored(site: Site, path: str, schema: StructType) -> DataFrame:
-    if not fs.exists(site.spark, path):
+def _read_buckets(site: Site, root: str, index: list, part: str, schema: StructType) -> DataFrame:
+    folders = [f"{root}/{r['folder']}/{part}/_bucket={r['bucket']}" for r in index if r["part"] == part]
+    if not folders:
         return site.spark.createDataFrame([], schema)
-    return site.spark.read.schema(schema).parquet(path)
+    return site.spark.read.schema(schema).parquet(*folders)
 
 
 def update_history(
     site: Site,
     keys: Sequence[str] = ("id",),
     payload: Sequence[str] = ("name", "age"),
-    buckets: int = DEFAULT_HISTORY_BUCKETS,
+    buckets: int | None = None,
 ) -> dict[str, str]:
     """Fold the feed commits not yet processed into history and the operation log.
 
@@ -129,101 +106,105 @@ def update_history(
     micro-batch folds its commits with ``fold_commits``: keys whose new events
     all come after their last event are updated from the state alone; keys
     with late events are recomputed from their own rows of the retained feed.
-    Only the buckets the micro-batch touches are rewritten.  The log is kept
-    per micro-batch and a retried micro-batch replaces its own folder, so counts
-    never inflate.  The checkpoint advances only after every write.
+
+    Each micro-batch is one step folder ``e<epoch>``: the buckets it touched, its
+    part of the log, its commits' batch times, and an index that says in which step
+    each bucket was last written.  The folder is moved into place whole before the
+    checkpoint advances, so history, state and log always agree, and a retried
+    micro-batch finds its step and changes nothing.
+
+    The number of buckets follows the feed's size when a generation starts, unless
+    ``buckets`` gives it, and stays until the next full refresh.
     """
     spark = site.spark
+    site.finish_load()
     paths = site.history_paths()
+    root = paths["history"]
     if not site.feed_versions():
         # Nothing committed yet: history and log stay empty.
         return paths
-    _check_buckets(site, paths, buckets)
+    known = _history_index(site, root)
+    if known and buckets not in (None, known[0]["buckets"]):
+        raise ValueError(
+            f"history of this generation uses {known[0]['buckets']} buckets, not {buckets}; "
+            "start a full refresh to change it"
+        )
     keys, payload = list(keys), list(payload)
     schema = site.feed_schema()
     types = {f.name: f.dataType.simpleString() for f in schema.fields}
-    cols = ", ".join(f"{c} {types[c]}" for c in [*keys, *payload])
-    hist_schema = StructType.fromDDL(f"{cols}, {h.START} timestamp, {h.END} timestamp, _bucket int")
-    state_schema = StructType.fromDDL(
-        ", ".join(
-            [f"{k} {types[k]}" for k in keys]
-            + ["last_seq timestamp", "last_ends boolean"]
-            + [f"{c} {types[c]}" for c in payload]
-            + ["open_start timestamp", "_bucket int"]
-        )
-    )
+    key_ddl = ", ".join(f"{c} {types[c]}" for c in keys)
+    payload_ddl = ", ".join(f"{c} {types[c]}" for c in payload)
+    schemas = {
+        "versions": StructType.fromDDL(f"{key_ddl}, {payload_ddl}, {h.START} timestamp, {h.END} timestamp"),
+        "state": StructType.fromDDL(
+            f"{key_ddl}, last_seq timestamp, last_ends boolean, {payload_ddl}, open_start timestamp"
+        ),
+    }
 
     def fold(batch: DataFrame, epoch: int) -> None:
-        batch = batch.persist()
-        stats = batch.agg(
-            F.max("_commit_version").alias("v"), F.collect_set(_bucket(keys, buckets)).alias("b")
-        ).first()
-        if stats is None or stats["v"] is None:
-            batch.unpersist()
+        step = f"e{epoch:010d}"
+        if fs.exists(spark, f"{root}/{step}"):
             return
-        bucket = _bucket(keys, buckets).alias("_bucket")
-        if not fs.exists(spark, paths["state"]):
-            # First run of this generation: every key is new, so the fold is a plain build.
-            events = h.classify_changes(batch, keys, payload).persist()
-            _replace_buckets(site, h.versions_from_events(events, keys, payload).select("*", bucket), paths["history"])
-            _replace_buckets(site, state_from_events(events, keys, payload).select("*", bucket), paths["state"])
-            events.unpersist()
+        size = batch.agg(F.max("_commit_version").alias("newest"), F.count("*").alias("rows")).first()
+        if not size["rows"]:
+            return
+        index = _history_index(site, root)
+        count = index[0]["buckets"] if index else buckets or max(8, size["rows"] // ROWS_PER_BUCKET)
+        staging = site.path("_staging", uuid.uuid4().hex)
+        h.commit_batch_times(batch).coalesce(1).write.parquet(f"{staging}/commits")
+        if index:
+            touched = {r[0] for r in batch.select(_bucket(keys, count)).distinct().collect()}
+            old = [r for r in index if r["bucket"] in touched]
+            versions = _read_buckets(site, root, old, "versions", schemas["versions"])
+            state = _read_buckets(site, root, old, "state", schemas["state"])
+            commits = spark.read.parquet(f"{root}/*/commits", f"{staging}/commits")
+            feed = site.feed(schema).filter(F.col("_commit_version") <= size["newest"])
+            folded = fold_commits(batch, feed, versions, state, keys, payload, commits)
+            new = {
+                "versions": versions.join(folded.touched, keys, "left_anti").unionByName(folded.history),
+                "state": state.join(folded.touched, keys, "left_anti").unionByName(folded.state),
+            }
+            cached = folded.cached
         else:
-            in_touched = F.col("_bucket").isin(stats["b"])
-            old_history = _stored(site, paths["history"], hist_schema).filter(in_touched)
-            old_state = _stored(site, paths["state"], state_schema).filter(in_touched)
-            feed = site.feed(schema).filter(F.col("_commit_version") <= stats["v"])
-            result = fold_commits(batch, feed, old_history.drop("_bucket"), old_state.drop("_bucket"), keys, payload)
-            new_history = old_history.join(result.touched, keys, "left_anti").unionByName(
-                result.history.select("*", bucket)
-            )
-            new_state = old_state.join(result.touched, keys, "left_anti").unionByName(
-                result.state.select("*", bucket)
-            )
-            _replace_buckets(site, new_history, paths["history"])
-            _replace_buckets(site, new_state, paths["state"])
-            result.release()
-        # One log folder per micro-batch: a retried micro-batch has the same epoch and
-        # the same commits, so it replaces its own folder and counts never inflate.
+            # First step of this generation: every key is new, so the fold is a plain build.
+            touched = set(range(count))
+            events = h.classify_changes(batch, keys, payload).persist()
+            new = {
+                "versions": h.versions_from_events(events, keys, payload),
+                "state": state_from_events(events, keys, payload),
+            }
+            cached = [events]
+        # A touched bucket that is left without rows has no folder and drops out of the index.
+        places = [tuple(r) for r in index if r["bucket"] not in touched]
+        for part, rows in new.items():
+            placed = rows.withColumn("_bucket", _bucket(keys, count)).repartition("_bucket")
+            placed.write.partitionBy("_bucket").parquet(f"{staging}/{part}")
+            for name in fs.list_dirs(spark, f"{staging}/{part}"):
+                places.append((part, int(name.removeprefix("_bucket=")), step, count))
+        spark.createDataFrame(places, INDEX_DDL).coalesce(1).write.parquet(f"{staging}/index")
         log = batch.groupBy("_commit_version", utc_text("batch_ts").alias("source_batch")).agg(
             *h.log_counts(), F.max("_commit_timestamp").alias("logged_at")
         )
-        (
-            log.withColumn("_epoch", F.lit(epoch))
-            .coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_epoch")
-            .parquet(paths["oplog"])
-        )
-        batch.unpersist()
+        log.drop("_commit_version").coalesce(1).write.parquet(f"{staging}/log")
+        fs.move(spark, staging, f"{root}/{step}")
+        for df in cached:
+            df.unpersist()
 
     _run(feed_stream(spark, site.feed_root, schema), paths["checkpoint"], fold)
     return paths
 
 
 def read_history(site: Site, payload_ddl: str = "id bigint, name string, age bigint") -> DataFrame:
-    paths = site.history_paths()
-    schema = f"{payload_ddl}, {h.START} timestamp, {h.END} timestamp"
-    if not _exists(site, paths["history"]):
-        return site.spark.createDataFrame([], schema)
-    return site.spark.read.schema(f"{schema}, _bucket int").parquet(paths["history"]).drop("_bucket")
+    root = site.history_paths()["history"]
+    schema = StructType.fromDDL(f"{payload_ddl}, {h.START} timestamp, {h.END} timestamp")
+    return _read_buckets(site, root, _history_index(site, root), "versions", schema)
 
 
 def read_operation_log(site: Site) -> DataFrame:
-    paths = site.history_paths()
-    schema = "source_batch string, inserts bigint, updates bigint, deletes bigint, logged_at timestamp"
-    if not _exists(site, paths["oplog"]):
-        return site.spark.createDataFrame([], schema)
-    return (
-        site.spark.read.schema(f"_commit_version bigint, {schema}, _epoch bigint")
-        .parquet(paths["oplog"])
-        .drop("_commit_version", "_epoch")
-    )
-
-
-def _exists(site: Site, path: str) -> bool:
-    return fs.exists(site.spark, path)
+    root = site.history_paths()["history"]
+    if not fs.list_dirs(site.spark, root):
+        return site.spark.createDataFrame([], LOG_DDL)
+    return site.spark.read.schema(LOG_DDL).parquet(f"{root}/*/log")
 
 
 def full_refresh(site: Site, **kwargs) -> dict[str, str]:
