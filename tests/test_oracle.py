@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from tidemark.plans import history, jobs, quality, reports
+from tidemark.plans import history, jobs, quality, repairs, reports
 
 PAIRS = [
     (quality.batch_counts, quality.BATCH_COUNTS_SQL),
@@ -46,6 +46,10 @@ PAIRS = [
     (jobs.land_batch_job, jobs.LAND_BATCH_SQL),
     (jobs.publish_quarantine, jobs.PUBLISH_QUARANTINE_SQL),
     (jobs.append_quarantine, jobs.APPEND_QUARANTINE_SQL),
+    (repairs.restore_table_job, repairs.RESTORED_TABLE_SQL),
+    (repairs.reprocess_quarantine_job, repairs.REPROCESSED_TABLE_SQL),
+    (repairs.quarantine_retention, repairs.RETAINED_QUARANTINE_SQL),
+    (repairs.quarantine_repairs, repairs.QUARANTINE_REPAIRS_SQL),
 ]
 
 # Loads refuse a source that repeats a key; the odd tables repeat keys in every batch.

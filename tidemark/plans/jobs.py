@@ -86,7 +86,7 @@ def _replay(spark: SparkSession, tables_dir: str, order: str = BATCH_ORDER):
     return replay(_t(spark, tables_dir, "landing"), _t(spark, tables_dir, "bronze_current"), order=order)
 
 
-def _loaded(spark: SparkSession, tables_dir: str, name: str) -> Site:
+def loaded_site(spark: SparkSession, tables_dir: str, name: str) -> Site:
     """A site started from ``bronze_current`` that has loaded every landing batch in batch order."""
     site = _site(spark, name)
     site.bootstrap(_t(spark, tables_dir, "bronze_current"))
@@ -96,12 +96,12 @@ def _loaded(spark: SparkSession, tables_dir: str, name: str) -> Site:
 
 def landing_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed that loading every landing batch in batch order leaves, one stored commit per batch."""
-    return _loaded(spark, tables_dir, "landing-feed").feed()
+    return loaded_site(spark, tables_dir, "landing-feed").feed()
 
 
 def landing_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SCD2 history of the table while every landing batch is loaded in batch order."""
-    return h.scd2_history(_loaded(spark, tables_dir, "landing-history").feed())
+    return h.scd2_history(loaded_site(spark, tables_dir, "landing-history").feed())
 
 
 def landing_operation_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def landing_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     commit per accepted batch and the tables they leave, then brings history and
     the operation log up to date.  Returns the final current table.
     """
-    site = _loaded(spark, tables_dir, "backfill")
+    site = loaded_site(spark, tables_dir, "backfill")
     streams.update_history(site)
     return site.current()
 
@@ -129,7 +129,7 @@ def reconcile_current_history(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def replica_parity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows where a replica replaying the published clean batches differs from the primary."""
-    primary = _loaded(spark, tables_dir, "parity-primary")
+    primary = loaded_site(spark, tables_dir, "parity-primary")
     replica = _site(spark, "parity-replica")
     replica.bootstrap(_t(spark, tables_dir, "bronze_current"))
     loaded = primary.applied().filter("status = 'applied'").orderBy("batch_id")
@@ -186,6 +186,11 @@ def publish_quarantine(spark: SparkSession, tables_dir: str, batch_id: str = "20
 
 def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cumulative quarantine table after adding every batch's records (each once)."""
+    return quarantine_site(spark, tables_dir).quarantine_table()
+
+
+def quarantine_site(spark: SparkSession, tables_dir: str) -> Site:
+    """A site whose cumulative quarantine table holds ``quarantine_log`` and every batch's records."""
     site = _site(spark, "quarantine")
     initial = read_optional_table(spark, tables_dir, "quarantine_log")
     if initial is not None:
@@ -196,7 +201,7 @@ def append_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     site.append_quarantine(site.read_all_quarantine())
     # Adding the same batches again replaces them instead of doubling.
     site.append_quarantine(site.read_all_quarantine())
-    return site.quarantine_table()
+    return site
 
 
 def land_batch_job(spark: SparkSession, tables_dir: str, batch_id: str = "20240311000000") -> DataFrame:

@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -302,8 +303,11 @@ class Site:
         """
         for area in ("quarantine", "quarantine_table"):
             for batch_id in self._among(batches, area):
-                none = self.spark.createDataFrame([], QUARANTINE_DDL)
-                none.write.mode("overwrite").parquet(self._batch_folder(area, batch_id))
+                self._blank(area, batch_id)
+
+    def _blank(self, area: str, batch_id: str) -> None:
+        none = self.spark.createDataFrame([], QUARANTINE_DDL)
+        none.write.mode("overwrite").parquet(self._batch_folder(area, batch_id))
 
     def read_quarantine(self, batch_id: str) -> DataFrame:
         """A batch's published quarantine records; none when its folder does not exist."""
@@ -326,13 +330,32 @@ class Site:
         self._write_partitions(report, self.path("rule_report"))
 
     def quarantine_table(self) -> DataFrame:
+        return self._stored_quarantine().select(*QUARANTINE_COLUMNS)
+
+    def _stored_quarantine(self) -> DataFrame:
+        schema = f"{QUARANTINE_DDL}, batch_id string"
         if not fs.exists(self.spark, self.path("quarantine_table")):
-            return self.spark.createDataFrame([], QUARANTINE_DDL)
-        return (
-            self.spark.read.schema(f"{QUARANTINE_DDL}, batch_id string")
-            .parquet(self.path("quarantine_table"))
-            .select(*QUARANTINE_COLUMNS)
-        )
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path("quarantine_table"))
+
+    def trim_quarantine(self, oldest: datetime) -> None:
+        """Remove records from before ``oldest`` from the cumulative table.
+
+        Only batches with such records are rewritten.
+        """
+        stored = self._stored_quarantine()
+        stays = F.coalesce(F.col("quarantine_timestamp") >= F.lit(oldest), F.lit(False))
+        counts = stored.groupBy("batch_id").agg(F.count_if(stays).alias("kept"), F.count("*").alias("n"))
+        changed = counts.filter("kept < n").select("batch_id", "kept").collect()
+        partly = [r["batch_id"] for r in changed if r["kept"]]
+        if partly:
+            staging = self.path("_staging", uuid.uuid4().hex)
+            stored.filter(F.col("batch_id").isin(partly) & stays).write.parquet(staging)
+            self._write_partitions(self.spark.read.schema(stored.schema).parquet(staging), self.path("quarantine_table"))
+            fs.remove_own(self.spark, staging)
+        for row in changed:
+            if not row["kept"]:
+                self._blank("quarantine_table", row["batch_id"])
 
     # -- history generations -------------------------------------------------
     def history_generation(self) -> int:
