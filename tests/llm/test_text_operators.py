@@ -120,6 +120,17 @@ def test_language_of_texts_not_seen_before(spark):
     assert all(0 <= s <= 1 for s in got[1])
 
 
+def test_copies_and_common_openings_do_not_crowd_out_a_language(spark):
+    # Made-up texts: one is there 300 times, and 300 more share its long opening.
+    opening = "zzz yyy " * 30
+    texts = [opening] * 300 + [opening + f"{'abcdefghij'[i % 10]}{'klmnopqrst'[i // 10 % 10]}{'uvw'[i // 100]} " * 100 for i in range(300)]
+    docs = spark.createDataFrame([(t, "x") for t in texts] + [("other words", "y")], "text string, lang string")
+    model = train(docs)
+    words = {f"{a}{b}{c}" for a in "abcdefghij" for b in "klmnopqrst" for c in "uvw"}
+    learnt = sum(model.phrases(*model.encode([w]))[0, 0] == 1 for w in words)
+    assert model.languages == ["x", "y"] and learnt > 120
+
+
 @pytest.mark.parametrize("text", ["abcabc xyz", "aaaa", "cab bac zzz abcab"])
 def test_phrases_are_the_longest_that_the_sample_has(text):
     sample = "abcab cabba aab"

@@ -136,16 +136,21 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, texts_per_language: int = 200, letters_per_text: int = 200) -> LanguageModel:
-    """Automata from a bounded sample: so many texts of each ``lang``, and so much of each.
+    """Automata from a bounded sample: so many different texts of each ``lang``, and so much of each.
 
-    Texts are drawn by a hash of their content, so equal tables give equal models. Rows
-    with a null ``lang`` or without text aren't used.
+    Texts are drawn by a hash of the whole text, and copies count once. A text is read from a
+    place that its hash chooses, so texts with one common opening still teach different words.
+    Equal tables give equal models. Rows with a null ``lang`` or without a letter aren't used.
     """
-    draw = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    most = F.greatest(F.length("text") - letters_per_text, F.lit(0)) + 1
+    excerpt = F.substring(F.col("text"), (F.pmod(F.xxhash64("text", F.lit("place")), most) + 1).cast("int"), F.lit(letters_per_text))
+    opening = F.regexp_extract("text", rf"(?s)\p{{L}}.{{0,{letters_per_text - 1}}}", 0)
+    draw = Window.partitionBy("lang").orderBy("drawn", "text")
     sample = (
         docs.where("lang is not null and text is not null")
-        .select("lang", F.substring("text", 1, letters_per_text).alias("text"))
-        .where(F.col("text").rlike(r"\p{L}"))
+        .select("lang", F.xxhash64("text").alias("drawn"), F.when(excerpt.rlike(r"\p{L}"), excerpt).otherwise(opening).alias("text"))
+        .where("text != ''")
+        .distinct()
         .withColumn("n", F.row_number().over(draw))
         .where(F.col("n") <= texts_per_language)
     )
