@@ -131,6 +131,13 @@ def test_copies_and_common_openings_do_not_crowd_out_a_language(spark):
     assert model.languages == ["x", "y"] and learnt > 120
 
 
+def test_texts_with_letters_stay_when_no_row_has_a_language(spark):
+    # Made-up rows, none of them labelled.
+    rows = [(1, "some words", None), (2, "É", None), (3, "12 !!", None), (4, "", None), (5, None, None), (6, "7 x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in drop_unknown_languages(docs).collect()) == [1, 2, 6]
+
+
 @pytest.mark.parametrize("text", ["abcabc xyz", "aaaa", "cab bac zzz abcab"])
 def test_phrases_are_the_longest_that_the_sample_has(text):
     sample = "abcab cabba aab"

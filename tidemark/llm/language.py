@@ -57,6 +57,13 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
     return table
 
 
+def have_letters(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which of the encoded texts have a letter."""
+    if len(starts) < 2:
+        return np.zeros(0, bool)
+    return np.add.reduceat(np.append(symbols != GAP, False), starts[:-1]) * (np.diff(starts) > 0) > 0
+
+
 class LanguageModel:
     """Automata of several languages over one alphabet, which parse many texts at once."""
 
@@ -125,7 +132,7 @@ class LanguageModel:
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language of each text and how sure that is, from 0 to 1; ties go to the first name."""
         symbols, starts = self.encode(texts)
-        lettered = np.add.reduceat(np.append(symbols != GAP, False), starts[:-1]) * (np.diff(starts) > 0) > 0 if len(texts) else np.zeros(0, bool)
+        lettered = have_letters(symbols, starts)
         if not self.languages:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
         phrases = np.maximum(self.phrases(symbols, starts), 1)
@@ -184,14 +191,22 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def drop_unknown_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the texts that no language is found for: null, empty or without a letter."""
+    """``docs`` without the texts that no language is found for: null, empty or without a letter.
+
+    Languages are learnt from the rows' own ``lang``. If none can be learnt, as when ``lang``
+    is null in every row, every text that has a letter stays.
+    """
     model = train(docs)
 
+    def known(texts: list[str | None]) -> list[bool]:
+        if not model.languages:
+            return have_letters(*model.encode(texts)).tolist()
+        return [language != UNKNOWN for language in model.predict(texts)[0]]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in slices(whole, "text"):
-                languages, _ = model.predict(batch.column("text").to_pylist())
-                yield batch.filter(pa.array([language != UNKNOWN for language in languages], pa.bool_()))
+                yield batch.filter(pa.array(known(batch.column("text").to_pylist()), pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
 
