@@ -17,8 +17,9 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[list(WHITE_SPACE)] = True
 _RANDOM = np.random.Generator(np.random.PCG64(20240303))
 _BYTE = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _BYTE[_SPACE] = 0
+_CASED = _BYTE.copy()
+_BYTE[ord("A") : ord("Z") + 1] = _BYTE[ord("a") : ord("z") + 1]
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -55,8 +56,12 @@ def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and the index of each text's first word (one more at the end)."""
+def word_hashes(texts: pa.Array, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash per word, and the index of each text's first word (one more at the end).
+
+    ``cased`` tells ``A-Z`` from ``a-z``.
+    """
+    values = _CASED if cased else _BYTE
     data, offsets = text_bytes(texts)
     starts = word_starts(data, offsets)
     hashes = np.zeros(len(starts), np.uint64)
@@ -68,7 +73,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         lengths = np.diff(np.append(own, high - low))
         power = np.cumprod(np.full(int(lengths.max()), _BASE, np.uint64))
         place = np.arange(high - low) - np.repeat(own, lengths)
-        hashes[at:to] = np.add.reduceat(_BYTE[data[low:high]] * power[place], own)
+        hashes[at:to] = np.add.reduceat(values[data[low:high]] * power[place], own)
         at = to
     return mix(hashes), np.searchsorted(starts, offsets)
 
@@ -97,3 +102,13 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
 def distinct_sets(values: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """Each text's values sorted, without repeats."""
     return [np.unique(values[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+
+
+def word_ends(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Positions behind the last byte of every word."""
+    solid = ~_SPACE[data]
+    last = solid.copy()
+    last[:-1] &= ~solid[1:]
+    closes = offsets[1:][offsets[:-1] < offsets[1:]] - 1
+    last[closes] = solid[closes]
+    return np.flatnonzero(last) + 1
