@@ -39,10 +39,21 @@ class Replay:
     plan: DataFrame  # one row per accepted batch: batch_id, load_type, ord, commit_ts, next_full
     rows: DataFrame  # every row ever stored, with ord and end_ord (null while alive)
     columns: list[str]
+    #: Where full loads change the table's columns: those it has after each commit, from the one before the first.
+    table_columns: dict[int, list[str]] | None = None
 
     def final(self) -> DataFrame:
         """The current table after the last batch."""
-        return self.rows.filter(F.col("end_ord").isNull()).select(*self.columns)
+        columns = self.table_columns[max(self.table_columns)] if self.table_columns else self.columns
+        return self.rows.filter(F.col("end_ord").isNull()).select(*columns)
+
+    def feed_columns(self) -> list[tuple[list[str], list[int]]]:
+        """Which commits have which columns in the feed: those of the table before or after them."""
+        commits: dict[tuple[str, ...], list[int]] = {}
+        for commit in sorted(self.table_columns)[1:]:
+            both = {*self.table_columns[commit - 1], *self.table_columns[commit]}
+            commits.setdefault(tuple(c for c in self.columns if c in both), []).append(commit)
+        return [(list(columns), at) for columns, at in commits.items()]
 
     def state_after(self, ord_value) -> DataFrame:
         """The current table right after commit ``ord_value`` (``first_commit - 1`` is the start)."""

@@ -46,7 +46,7 @@ class IngestResult:
     committed: list[int]
 
 
-def _not_applied(site: Site, landing: DataFrame) -> DataFrame:
+def not_applied(site: Site, landing: DataFrame) -> DataFrame:
     """Rows of real batches that the site has not loaded; a refused batch may be delivered again."""
     done = site.applied().filter("status = 'applied'").select("batch_id")
     return real_batches(landing).join(broadcast_if_small(done), "batch_id", "left_anti")
@@ -94,6 +94,8 @@ def apply_landing(
     threshold: float = DEFAULT_THRESHOLD,
     lineage_site: str = "primary",
     empty_batch: tuple[str, str] | None = None,
+    positions: dict[str, int] | None = None,
+    trend: DataFrame | None = None,
 ) -> IngestResult:
     """Validate, quarantine, gate, publish and load the batches of ``landing``.
 
@@ -107,12 +109,15 @@ def apply_landing(
     One batch keeps its own columns, and a full load gives them to the table;
     several batches at once take the columns of the current table.
     ``empty_batch`` names a delivered batch (id, load type) that holds no rows.
+    ``positions`` ranks the batches when they are loaded in a given order, and ``trend`` may
+    pass the ``batch_quality_trend`` of those not loaded yet.
     """
     spark = site.spark
     site.finish_load()
-    pending = _not_applied(site, landing)
+    pending = not_applied(site, landing)
     # One quality line per batch, fetched once: it drives the gate and the load.
-    trend = broadcast_if_small(batch_quality_trend(pending, threshold, rules, site.keys[0]))
+    if trend is None:
+        trend = broadcast_if_small(batch_quality_trend(pending, threshold, rules, site.keys[0]))
     verdicts = trend.select("batch_id", "load_type", "refused")
     if empty_batch and site.applied().filter(F.col("batch_id") == empty_batch[0]).isEmpty():
         verdicts = spark.createDataFrame([(*empty_batch, False)], verdicts.schema)
@@ -138,7 +143,7 @@ def apply_landing(
         site.publish_clean_batch(clean.select(*columns), accepted[0])
 
     first = site.last_commit() + 1
-    plan = broadcast_if_small(replay_plan(pending, rules, threshold, order, None, first, verdicts))
+    plan = broadcast_if_small(replay_plan(pending, rules, threshold, order, positions, first, verdicts))
     return _load_published(site, site, plan, verdicts)
 
 

@@ -113,10 +113,28 @@ class Site:
                 return self.snapshot(last, batch_id)
             if before is not None and before < commit < last:
                 rows = self.spark.read.parquet(self._snapshot_path(last, batch_id, "versions"))
-                return Replay(None, rows, self.snapshot(last, batch_id).columns).state_after(commit)
+                return Replay(None, rows, self._columns_after(commit, last, batch_id)).state_after(commit)
             before = last
         raise LookupError(f"no stored table for commit {commit}")
 
+    def _columns_after(self, commit: int, last: int, batch_id: str) -> list[str]:
+        """The table's columns after a commit of the load that ended with ``last``."""
+        changed = self._snapshot_path(last, batch_id, "columns")
+        if fs.exists(self.spark, changed):
+            return self.spark.read.parquet(changed).filter(F.col("commit") == commit).first()["columns"]
+        return self.snapshot(last, batch_id).columns
+
+    def table_columns(self) -> DataFrame:
+        """The current table's columns after each commit (``commit``, ``columns``), as far as loads are kept."""
+        after: dict[int, list[str]] = {}
+        for last, batch_id in self.snapshots():
+            changed = self._snapshot_path(last, batch_id, "columns")
+            if fs.exists(self.spark, changed):
+                after |= {r["commit"]: r["columns"] for r in self.spark.read.parquet(changed).collect()}
+            else:
+                after[last] = self.snapshot(last, batch_id).columns
+        return self.spark.createDataFrame(sorted(after.items()), "commit bigint, columns array<string>")
+
     def has_current(self) -> bool:
         return bool(self.snapshots())
 
@@ -158,8 +176,16 @@ class Site:
         staging = self.path("_staging", uuid.uuid4().hex)
         if replayed is not None:
             replayed.rows.write.parquet(f"{staging}/versions")
-            stored = Replay(replayed.plan, self.spark.read.parquet(f"{staging}/versions"), replayed.columns)
+            rows = self.spark.read.parquet(f"{staging}/versions")
+            stored = Replay(replayed.plan, rows, replayed.columns, replayed.table_columns)
             table, feed = stored.final(), stored.feed()
+            if stored.table_columns:
+                after = self.spark.createDataFrame(list(stored.table_columns.items()), "commit bigint, columns array<string>")
+                after.coalesce(1).write.parquet(f"{staging}/columns")
+                for columns, commits in stored.feed_columns():
+                    own = feed.filter(F.col("_commit_version").isin(commits)).select(*columns, *FEED_META)
+                    self._write_commits(own, f"{staging}/feed")
+                feed = None
         table.write.parquet(f"{staging}/table")
         if feed is not None:
             self._write_commits(feed, f"{staging}/feed")
@@ -220,7 +246,7 @@ class Site:
         # Range-partition by commit and key: each task then writes into one or two
         # commit folders, instead of every task writing a file into every commit.
         clustered = feed.repartitionByRange("_commit_version", *[k for k in self.keys if k in feed.columns])
-        clustered.write.partitionBy("_commit_version").parquet(path)
+        clustered.write.mode("append").partitionBy("_commit_version").parquet(path)
 
     # -- applied batches ---------------------------------------------------
     def applied(self) -> DataFrame:
@@ -288,7 +314,10 @@ class Site:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read_all_clean(self, columns: StructType | None = None) -> DataFrame:
-        """Every published clean batch with its ``batch_id``, in the given columns."""
+        """Every published clean batch with its ``batch_id``, in the given columns.
+
+        Filter by literal ids to read only those batches' folders.
+        """
         schema = StructType(list((columns or StructType.fromDDL(self.schema)).fields)).add("batch_id", "string")
         return self.spark.read.schema(schema).parquet(self.path("clean"))
 

@@ -16,6 +16,10 @@ SCHEMAS = {
         "batch_ts timestamp, landed_at timestamp"
     ),
     "bronze_current": "id bigint, name string, age bigint, batch_ts timestamp",
+    "roster_landing": (
+        "batch_id string, load_type string, id bigint, name string, age bigint, city string, "
+        "birth_year bigint, phone string, batch_ts timestamp"
+    ),
     "change_feed": FEED_DDL,
     "quarantine_log": QUARANTINE_DDL,
     "job_runs": (
