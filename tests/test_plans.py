@@ -2,9 +2,13 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from tidemark.functions.rules import DEFAULT_RULES, not_null
 from tidemark.operators import history as h
 from tidemark.operators import validate
+from tidemark.plans.ingest import publish_landing
+from tidemark.sources.site import Site
 from tidemark.sources.tables import read_table
 
 
@@ -39,3 +43,17 @@ def test_column_pruning_reaches_the_scan(spark, data_root):
     df = validate.valid_rows(landing).select("id")
     scan = [line for line in plan_text(df).splitlines() if "FileScan" in line][0]
     assert "landed_at" not in scan
+
+
+def test_only_the_batches_asked_for_are_read(spark, data_root, scratch_dir):
+    landing = read_table(spark, os.path.join(data_root, "sf0.001"), "landing").filter("batch_id < '20240305000000'")
+    site = Site(spark, scratch_dir)
+    publish_landing(site, landing)
+    wanted = site.clean_ids()[0]
+    some = site.read_all_clean().filter(F.col("batch_id").isin([wanted]))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        scan = [line for line in plan_text(some).splitlines() if "FileScan" in line][0]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert wanted in scan.split("PartitionFilters")[1].split("PushedFilters")[0]

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as h
+from tidemark.operators import known_history
 from tidemark.sources.tables import read_table
 
 
@@ -48,6 +49,11 @@ def _split_moment(moment: str) -> list[str]:
     return date.split("-") + time.split(":")
 
 
+def history_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version with the commits after which it was believed, to trace late corrections."""
+    return known_history.history_as_known(_feed(spark, tables_dir))
+
+
 def version_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     return h.version_churn(_history(spark, tables_dir))
 

@@ -80,7 +80,7 @@ def _load_published(
             feed = loads.changes_from_upsert(old, new, commit, F.lit(when), site.keys)
         site.commit_table(table, feed, handled, commit, last["batch_id"])
     else:
-        clean = source.read_all_clean(old.schema).join(F.broadcast(plan.select("batch_id")), "batch_id", "left_semi")
+        clean = source.read_all_clean(old.schema).filter(F.col("batch_id").isin([r["batch_id"] for r in rows]))
         site.commit_replay(replay(clean, old, site.keys, (), plan=plan), handled, last["ord"], last["batch_id"])
     return IngestResult(handled, [r["ord"] for r in rows])
 
@@ -133,7 +133,8 @@ def apply_landing(
     payload = [c for c in columns if c != "batch_ts"]
     site.blank_quarantine(verdicts)
     site.publish_quarantine(quarantine_records(pending, runs, rules, payload, lineage_site, keep_batch_id=True))
-    site.append_quarantine(site.read_all_quarantine().join(F.broadcast(verdicts), "batch_id", "left_semi"))
+    ids = [r["batch_id"] for r in handled]
+    site.append_quarantine(site.read_all_quarantine().filter(F.col("batch_id").isin(ids)))
     site.withdraw_clean(verdicts.filter("refused"))
     clean = valid_rows(pending, rules)
     if len(handled) > 1:
@@ -200,8 +201,8 @@ def replica_apply(
     ranked = [(b, load_type, False, i) for i, (b, load_type) in enumerate(chosen.items())]
     asked = replica.spark.createDataFrame(ranked, "batch_id string, load_type string, refused boolean, rank int")
     todo = broadcast_if_small(asked.join(replica.applied(), "batch_id", "left_anti"))
-    quarantine = primary.read_all_quarantine().join(todo, "batch_id", "left_semi")
-    replica.append_quarantine(quarantine)
+    ids = [r["batch_id"] for r in todo.select("batch_id").collect()]
+    replica.append_quarantine(primary.read_all_quarantine().filter(F.col("batch_id").isin(ids)))
     positions = {b: i for i, b in enumerate(chosen)}
     first = replica.last_commit() + 1
     plan = broadcast_if_small(

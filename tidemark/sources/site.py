@@ -107,16 +107,29 @@ class Site:
 
     def table_after(self, commit: int) -> DataFrame:
         """The current table as commit ``commit`` left it."""
-        before = None
+        before = 0
         for last, batch_id in self.snapshots():
             if last == commit:
                 return self.snapshot(last, batch_id)
-            if before is not None and before < commit < last:
-                rows = self.spark.read.parquet(self._snapshot_path(last, batch_id, "versions"))
+            versions = self._snapshot_path(last, batch_id, "versions")
+            if before < commit < last and fs.exists(self.spark, versions):
+                rows = self.spark.read.parquet(versions)
                 return Replay(None, rows, self._columns_after(commit, last, batch_id)).state_after(commit)
             before = last
         raise LookupError(f"no stored table for commit {commit}")
 
+    def rows_after(self, commit: int) -> list[tuple[int, int]]:
+        """Rows of the current table after ``commit``, the last before the newest load, and after each commit of that load."""
+        last, batch_id = self.snapshots()[-1]
+        versions = self._snapshot_path(last, batch_id, "versions")
+        if last == commit or not fs.exists(self.spark, versions):
+            return [(v, self.snapshot(v, b).count()) for v, b in self.snapshots() if v >= commit]
+        rows = self.spark.read.parquet(versions)
+        came = {r[0]: r[1] for r in rows.groupBy("ord").count().collect()}
+        went = {r[0]: r[1] for r in rows.filter("end_ord is not null").groupBy("end_ord").count().collect()}
+        change = [(v, came.get(v, 0) - went.get(v, 0)) for v in range(commit, last + 1)]
+        return [(v, sum(n for _, n in change[: i + 1])) for i, (v, _) in enumerate(change)]
+
     def _columns_after(self, commit: int, last: int, batch_id: str) -> list[str]:
         """The table's columns after a commit of the load that ended with ``last``."""
         changed = self._snapshot_path(last, batch_id, "columns")
