@@ -110,6 +110,13 @@ def test_archive_gives_back_every_record(spark, tmp_path):
     assert len({bytes(r.record).split(b"\r\n")[2] for r in records}) == 6
 
 
+def test_header_text_in_an_address_is_no_header(spark, tmp_path):
+    url = "http://a/?WARC-Refers-To: <urn:page:5>\r\nWARC-Refers-To: <urn:page:6>\r\n"
+    pages = spark.createDataFrame([(1, url, "a"), (2, url, "b"), (3, None, "b")], "page_id long, url string, html string")
+    write_archive(pages, str(tmp_path / "a"))
+    assert {r.page_id: r.refers_to for r in read_records(spark, str(tmp_path / "a")).collect()} == {1: None, 2: 3, 3: None}
+
+
 def test_short_payloads_are_always_responses(spark, tmp_path):
     pages = spark.createDataFrame([(1, None, "ab"), (2, None, "ab"), (3, None, "abc"), (4, None, "abc")], "page_id long, url string, html string")
     write_archive(pages, str(tmp_path / "a"), least_bytes=3)

@@ -95,7 +95,7 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         "payload_bytes",
         F.when(told == F.col("stored_digest"), told).otherwise(F.raise_error(F.lit("a header and its payload differ"))).alias("payload_digest"),
         _field("WARC-Type", "([a-z]+)").alias("record_type"),
-        F.expr("try_cast(nullif(regexp_extract(string(header), 'WARC-Refers-To: <urn:page:(-?[0-9]+)>', 1), '') as bigint)").alias("refers_to"),
+        _field("WARC-Refers-To", "<urn:page:(-?[0-9]+)>").try_cast("long").alias("refers_to"),
     )
 
 
