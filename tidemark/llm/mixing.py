@@ -81,7 +81,9 @@ def source_thresholds(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     # The last bin holds one document, or equal ones: it goes where the total comes nearer to the target.
     threshold = F.col("bin") + (F.col("budget") * 2 >= F.col("size")).cast("long")
     edge = edge.select("source", threshold.alias("threshold"))
-    return plan.join(edge, _same_source(plan, edge), "left").select(plan["source"], "source_size", "target", "copies", F.coalesce("threshold", F.lit(0)).alias("threshold"))
+    over = F.col("target") > F.col("copies") * F.col("source_size")
+    threshold = F.coalesce(F.when(over, F.col("threshold")), F.lit(0))
+    return plan.join(edge, _same_source(plan, edge), "left").select(plan["source"], "source_size", "target", "copies", threshold.alias("threshold"))
 
 
 def _sizes(docs: DataFrame, seed: int) -> DataFrame:
