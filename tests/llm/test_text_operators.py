@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import connected_components
 from tidemark.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tidemark.llm.language import LanguageModel, drop_unknown_languages, identify_languages, train
+from tidemark.llm import tokens
 from tidemark.llm.mixing import mix, mix_plan
 from tidemark.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tidemark.llm.packing import pack_documents
@@ -171,6 +172,24 @@ def test_mix_meets_targets_and_equals_its_plan(docs, rows):
     assert counts == {r.doc_id: r.times for r in plan if r.times}
 
 
+def test_no_document_is_taken_more_than_twice(spark):
+    """Made-up sources of which one is taken twice in full, with documents that have no words."""
+    texts = [(i, "a b c", "large") for i in range(60)] + [(100 + i, "x" if i else "", "small") for i in range(12)] + [(200 + i, "", "small") for i in range(40)]
+    counts = mix(spark.createDataFrame(texts, "doc_id long, text string, source string"), weights=(1, 5)).groupBy("doc_id", "source").count().collect()
+    assert {r["count"] for r in counts if r.source == "small"} == {2}
+
+
+def test_forgotten_words_are_tokenized_again(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 40)
+    tokenizer = tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for part in range(8):
+        texts = [f"often word{i} and number{i * 7}" for i in range(part * 10, part * 10 + 15)]
+        ids, starts = tokenizer.encode(pa.array(texts))
+        for text, a, b in zip(texts, starts[:-1], starts[1:]):
+            assert ids[a:b].tolist() == tokenizer.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(tokenizer.words) < 100
+
+
 def test_packing_keeps_every_token_once(docs, rows):
     from tokenizers import Tokenizer
 
