@@ -4,12 +4,15 @@ import os
 import tempfile
 from collections import Counter
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tidemark.operators import history as h
 from tidemark.operators import profile
 from tidemark.operators.replay import ARRIVAL_ORDER, replay
 from tidemark.plans import jobs
+from tidemark.sources.landing import TableLandingZone
 from tidemark.sources.site import Site
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import jobs as streams
@@ -122,8 +125,6 @@ def test_landing_quality_stream_equals_batch_counts(spark, data_root):
 
 
 def test_bucket_count_is_fixed_per_generation(spark, data_root):
-    import pytest
-
     feed = read_table(spark, os.path.join(data_root, "odd"), "change_feed")
     site = new_site(spark)
     site.write_feed(feed.filter(F.col("_commit_version") <= 5))
@@ -138,3 +139,35 @@ def test_quality_stream_reads_a_table_stored_as_a_folder(spark, data_root, scrat
     tables = os.path.join(data_root, "sf0.001")
     read_table(spark, tables, "landing").repartition(3).write.parquet(f"{scratch_dir}/landing.parquet")
     assert bag(jobs.landing_quality_stream(spark, scratch_dir)) == bag(jobs.landing_quality_stream(spark, tables))
+
+
+def test_one_batch_per_trigger_in_order_of_arrival(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    landing = read_table(spark, tables, "landing").filter("batch_id between '20240306000000' and '20240307000000'")
+    start = read_table(spark, tables, "bronze_current")
+    order = [r["batch_id"] for r in profile.batch_arrivals(landing).orderBy("arrived_at", "batch_id").collect()]
+    assert order != sorted(order)
+    site = new_site(spark)
+    site.bootstrap(start)
+    markers, ck, seen = site.path("arrivals"), site.path("_checkpoints", "ingest"), []
+
+    def stop_after_third(batch_id):
+        seen.append(batch_id)
+        if len(seen) == 3:
+            raise KeyError("stopped for the test")
+
+    def ingest(after):
+        streams.announce_batches(spark, landing, markers)
+        streams.ingest_announced(site, TableLandingZone(landing), markers, ck, after_batch=after)
+
+    with pytest.raises(StreamingQueryException):
+        ingest(stop_after_third)
+    assert seen == order[:3]
+    so_far = replay(landing.filter(F.col("batch_id").isin(seen)), start, order=ARRIVAL_ORDER)
+    assert bag(site.current()) == bag(so_far.final())
+    # The stopped trigger is tried again and changes nothing; the others follow.
+    ingest(seen.append)
+    assert seen == order[:3] + order[2:]
+    assert bag(site.current()) == bag(replay(landing, start, order=ARRIVAL_ORDER).final())
+    triggers = [f for f in os.listdir(ck + "/commits") if f.isdigit()]
+    assert len(triggers) == len(order) and site.feed_versions() == list(range(1, 1 + site.applied().filter("status = 'applied'").count()))

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.batch_ids import is_batch_text
+from tidemark.functions.batch_ids import check_batch_id, is_batch_text
 from tidemark.functions.rules import DEFAULT_RULES, Rule
 from tidemark.functions.sizing import broadcast_if_small
 from tidemark.operators import loads
@@ -69,22 +70,64 @@ def _load_published(
     )
     if not rows:
         return IngestResult(handled, [])
-    last, old = rows[-1], site.current()
+    last = rows[-1]
     if len(rows) == 1:
-        commit, when = last["ord"], plan.select("commit_ts").first()[0]
-        new = source.read_clean(last["batch_id"], own_schema=True)
-        if last["load_type"] == "full":
-            table, feed = new, loads.changes_from_full_load(old, new, commit, F.lit(when))
-        else:
-            table = loads.upsert(old, new, site.keys, check=False)
-            feed = loads.changes_from_upsert(old, new, commit, F.lit(when), site.keys)
-        site.commit_table(table, feed, handled, commit, last["batch_id"])
+        _load_one(site, source, last["batch_id"], last["load_type"], plan.select("commit_ts").first()[0], handled)
     else:
+        old = site.current()
         clean = source.read_all_clean(old.schema).filter(F.col("batch_id").isin([r["batch_id"] for r in rows]))
         site.commit_replay(replay(clean, old, site.keys, (), plan=plan), handled, last["ord"], last["batch_id"])
     return IngestResult(handled, [r["ord"] for r in rows])
 
 
+def _load_one(site: Site, source: Site, batch_id: str, load_type: str, when: datetime, handled: DataFrame) -> int:
+    """Load one published batch as the site's next commit, made at ``when``."""
+    commit, old = site.last_commit() + 1, site.current()
+    new = source.read_clean(batch_id, own_schema=True)
+    if load_type == "full":
+        table, feed = new, loads.changes_from_full_load(old, new, commit, F.lit(when))
+    else:
+        table = loads.upsert(old, new, site.keys, check=False)
+        feed = loads.changes_from_upsert(old, new, commit, F.lit(when), site.keys)
+    site.commit_table(table, feed, handled, commit, batch_id)
+    return commit
+
+
+def apply_batch(
+    site: Site,
+    batch: DataFrame,
+    batch_id: str,
+    load_type: str,
+    job_runs: DataFrame | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    threshold: float = DEFAULT_THRESHOLD,
+    committed_at: datetime | None = None,
+) -> IngestResult:
+    """What ``apply_landing`` does, for the rows of one batch, with few Spark jobs.
+
+    The commit is timed by the batch id unless ``committed_at`` is given.  A batch without
+    rows is accepted, and one that the site has loaded is skipped.
+    """
+    spark = site.spark
+    site.finish_load()
+    if not site.applied().filter((F.col("batch_id") == batch_id) & (F.col("status") == "applied")).isEmpty():
+        return IngestResult(spark.createDataFrame([], APPLIED_DDL), [])
+    verdict = batch_quality_trend(batch, threshold, rules, site.keys[0]).first()
+    columns = [c for c in batch.columns if c not in LANDING_COLUMNS]
+    records = None
+    if verdict and verdict["bad_rows"]:
+        runs = job_runs if job_runs is not None else spark.createDataFrame([], JOB_RUNS_DDL)
+        records = quarantine_records(batch, runs, rules, [c for c in columns if c != "batch_ts"])
+    site.replace_quarantine(batch_id, records)
+    if verdict and verdict["refused"]:
+        site.withdraw_clean_batch(batch_id)
+        return IngestResult(spark.createDataFrame([(batch_id, load_type, "refused", None)], APPLIED_DDL), [])
+    site.publish_clean_batch(valid_rows(batch, rules).select(*columns), batch_id)
+    handled = spark.createDataFrame([(batch_id, load_type, "applied", site.last_commit() + 1)], APPLIED_DDL)
+    when = committed_at or check_batch_id(batch_id)
+    return IngestResult(handled, [_load_one(site, site, batch_id, load_type, when, handled)])
+
+
 def apply_landing(
     site: Site,
     landing: DataFrame,
@@ -93,7 +136,6 @@ def apply_landing(
     rules: Sequence[Rule] = DEFAULT_RULES,
     threshold: float = DEFAULT_THRESHOLD,
     lineage_site: str = "primary",
-    empty_batch: tuple[str, str] | None = None,
     positions: dict[str, int] | None = None,
     trend: DataFrame | None = None,
 ) -> IngestResult:
@@ -108,7 +150,6 @@ def apply_landing(
 
     One batch keeps its own columns, and a full load gives them to the table;
     several batches at once take the columns of the current table.
-    ``empty_batch`` names a delivered batch (id, load type) that holds no rows.
     ``positions`` ranks the batches when they are loaded in a given order, and ``trend`` may
     pass the ``batch_quality_trend`` of those not loaded yet.
     """
@@ -119,8 +160,6 @@ def apply_landing(
     if trend is None:
         trend = broadcast_if_small(batch_quality_trend(pending, threshold, rules, site.keys[0]))
     verdicts = trend.select("batch_id", "load_type", "refused")
-    if empty_batch and site.applied().filter(F.col("batch_id") == empty_batch[0]).isEmpty():
-        verdicts = spark.createDataFrame([(*empty_batch, False)], verdicts.schema)
     handled = verdicts.select("batch_id", "refused").collect()
     if not handled:
         return IngestResult(spark.createDataFrame([], APPLIED_DDL), [])
@@ -171,8 +210,7 @@ def run_newest_batch(
     if not is_batch_text(chosen):
         raise ValueError(f"{chosen!r} is not a batch id")
     batch = zone.read_batch(load_type, chosen)
-    empty = (chosen, load_type) if batch.isEmpty() else None
-    result = apply_landing(site, batch, job_runs, BATCH_ORDER, rules, threshold, empty_batch=empty)
+    result = apply_batch(site, batch, chosen, load_type, job_runs, rules, threshold)
     if not result.verdicts.isEmpty():
         site.write_rule_report(rule_report(batch, rules))
     return result

@@ -348,13 +348,14 @@ def quarantine_error_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the landing table as a stream in arrival order, then once more from the checkpoint."""
+    """Ingest the landing batches as a stream in order of arrival, one per trigger, then go on from the checkpoint."""
     site = _site(spark, "stream-ingest")
     site.bootstrap(_t(spark, tables_dir, "bronze_current"))
-    runs = _t(spark, tables_dir, "job_runs")
-    ck = site.path("_checkpoints", "ingest")
-    streams.ingest_stream(site, _table_stream(spark, tables_dir, "landing"), ck, runs)
-    streams.ingest_stream(site, _table_stream(spark, tables_dir, "landing"), ck, runs)
+    landing, runs = _t(spark, tables_dir, "landing"), _t(spark, tables_dir, "job_runs")
+    markers, checkpoint = site.path("arrivals"), site.path("_checkpoints", "ingest")
+    streams.announce_batches(spark, landing, markers)
+    for _ in range(2):
+        streams.ingest_announced(site, TableLandingZone(landing), markers, checkpoint, runs)
     return site.current()
 
 

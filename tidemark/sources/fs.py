@@ -54,6 +54,21 @@ def move(spark: SparkSession, src: str, dst: str) -> None:
         raise RuntimeError(f"could not move {src} to {dst}")
 
 
+def write_text_once(spark: SparkSession, path: str, text: str, modified_ms: int) -> None:
+    """Write a small text file, unless it is there, with a modification time of its own."""
+    p, fs = _path(spark, path)
+    if fs.exists(p):
+        return
+    # Readers skip names that start with an underscore, so they never see a half-written file.
+    part = spark._jvm.org.apache.hadoop.fs.Path(p.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(part)
+    out.write(bytearray(text.encode()))
+    out.close()
+    fs.setTimes(part, modified_ms, -1)
+    if not fs.rename(part, p):
+        raise RuntimeError(f"could not write {path}")
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a staging folder this run created (never a caller's path)."""
     p, fs = _path(spark, path)

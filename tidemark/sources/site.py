@@ -200,10 +200,14 @@ class Site:
                     self._write_commits(own, f"{staging}/feed")
                 feed = None
         table.write.parquet(f"{staging}/table")
-        if feed is not None:
+        if feed is not None and replayed is None:
+            # One commit needs no clustering.
+            feed.drop("_commit_version").write.parquet(f"{staging}/feed/_commit_version={commit}")
+        elif feed is not None:
             self._write_commits(feed, f"{staging}/feed")
-        earlier = self.applied().join(batches.select("batch_id"), "batch_id", "left_anti")
-        earlier.unionByName(batches).coalesce(1).write.parquet(f"{staging}/batches")
+        new = [tuple(r) for r in batches.select("batch_id", "load_type", "status", "commit_version").collect()]
+        earlier = self.applied().filter(~F.col("batch_id").isin([r[0] for r in new]))
+        earlier.unionByName(self.spark.createDataFrame(new, APPLIED_DDL)).coalesce(1).write.parquet(f"{staging}/batches")
         fs.move(self.spark, staging, self.path("current", _snapshot_name(commit, batch_id)))
 
     def finish_load(self) -> None:
@@ -293,6 +297,22 @@ class Site:
     def withdraw_clean(self, batches: DataFrame) -> None:
         """Take back the clean rows published earlier for ``batches``, which are refused now."""
         for batch_id in self._among(batches, "clean"):
+            self.withdraw_clean_batch(batch_id)
+
+    def replace_quarantine(self, batch_id: str, records: DataFrame | None) -> None:
+        """Publish one batch's records and add them to the cumulative table, in place of earlier ones; None: no record."""
+        areas = ("quarantine", "quarantine_table")
+        if records is None:
+            for area in areas:
+                if fs.exists(self.spark, self._batch_folder(area, batch_id)):
+                    self._blank(area, batch_id)
+            return
+        records.select(*QUARANTINE_COLUMNS).write.mode("overwrite").parquet(self._batch_folder(areas[0], batch_id))
+        self.read_quarantine(batch_id).write.mode("overwrite").parquet(self._batch_folder(areas[1], batch_id))
+
+    def withdraw_clean_batch(self, batch_id: str) -> None:
+        """Take back the clean rows published earlier for a batch that is refused now."""
+        if self.has_clean(batch_id):
             aside = self.path("withdrawn", f"{batch_id}-{uuid.uuid4().hex[:12]}")
             fs.move(self.spark, self._batch_folder("clean", batch_id), aside)
 

@@ -8,6 +8,7 @@ retried micro-batch replaces its own output instead of adding to it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -20,7 +21,7 @@ from tidemark.functions.rules import DEFAULT_RULES, Rule, bad_row
 from tidemark.operators import history as h
 from tidemark.operators.history_fold import fold_commits, state_from_events
 from tidemark.operators.loads import FEED_DDL
-from tidemark.operators.profile import DEFAULT_THRESHOLD, rate
+from tidemark.operators.profile import DEFAULT_THRESHOLD, batch_arrivals, rate
 from tidemark.operators.validate import real_batches
 from tidemark.sources import fs
 from tidemark.sources.site import Site
@@ -290,3 +291,52 @@ def ingest_stream(
         apply_landing(site, batch, job_runs, ARRIVAL_ORDER, rules, threshold)
 
     _run(landing_stream, checkpoint, apply)
+
+
+MARKER_DDL = "batch_id string, load_type string, arrived_at timestamp"
+
+
+def announce_batches(spark: SparkSession, landing: DataFrame, markers: str) -> None:
+    """Write a small marker file for every real batch of ``landing`` that has none in ``markers`` yet.
+
+    A marker's file time is the batch's arrival, so that a stream takes them in that order.
+    A lander that writes its own marker after each batch folder needs no such step.
+    """
+    arrivals = batch_arrivals(landing).orderBy("arrived_at", "batch_id")
+    last = 0
+    for row in arrivals.select("batch_id", "load_type", "arrived_at", F.unix_millis("arrived_at").alias("ms")).toJSON().collect():
+        batch = json.loads(row)
+        last = max(last + 1, batch.pop("ms"))  # equal times would leave the order open
+        fs.write_text_once(spark, f"{markers}/{batch['batch_id']}.json", json.dumps(batch), last)
+
+
+def ingest_announced(
+    site: Site,
+    zone,
+    markers: str,
+    checkpoint: str,
+    job_runs: DataFrame | None = None,
+    rules: Sequence[Rule] = DEFAULT_RULES,
+    threshold: float = DEFAULT_THRESHOLD,
+    after_batch: Callable[[str], None] | None = None,
+) -> None:
+    """Ingest announced batches in order of arrival, one per trigger, resuming from ``checkpoint``.
+
+    Each trigger reads one marker and carries out one load, committed at the batch's arrival.
+    So the job can be stopped after any trigger, and the site then holds exactly the
+    batches so far.  A retried trigger finds its batch loaded and skips it.
+    ``after_batch`` is called with the batch id at the end of each trigger.
+    """
+    from tidemark.plans.ingest import apply_batch
+
+    spark = site.spark
+
+    def take(marker: DataFrame, _epoch: int) -> None:
+        for row in marker.collect():  # one line
+            batch = zone.read_batch(row["load_type"], row["batch_id"])
+            apply_batch(site, batch, row["batch_id"], row["load_type"], job_runs, rules, threshold, row["arrived_at"])
+            if after_batch:
+                after_batch(row["batch_id"])
+
+    reader = spark.readStream.schema(MARKER_DDL).option("maxFilesPerTrigger", 1).option("maxFileAge", "36500d")
+    _run(reader.json(markers), checkpoint, take)
