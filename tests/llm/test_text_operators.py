@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import pickle
 import random
 import re
 import zlib
@@ -121,6 +122,36 @@ def test_language_of_texts_not_seen_before(spark):
     assert all(0 <= s <= 1 for s in got[1])
 
 
+def test_phrases_are_the_longest_known_ones_in_any_script():
+    """One language has 26 letters, the other 6000; texts are cut by plain substring search to compare."""
+    draw = np.random.default_rng(5)
+    latin = "".join(draw.choice(list("abcdefghijklmnopqrstuvwxyz "), 3000))
+    signs = "".join(chr(0x4E00 + int(c)) for c in draw.zipf(1.3, 9000) % 6000)
+    samples = {"latin": latin, "signs": signs}
+    model = LanguageModel(samples)
+    assert len(pickle.dumps(model)) < 2_000_000
+    texts = [latin[5:90] + signs[7:50], signs[100:220], "qq zz" + signs[::40][:90], "é" + latin[::9][:200], ""]
+
+    def cut(text, known):
+        count, phrase = 0, ""
+        for c in text:
+            if not phrase or phrase + c not in known:
+                count, phrase = count + 1, ""
+            phrase = phrase + c if c in known else ""
+        return count
+
+    one_gap = lambda text: re.sub(" +", " ", text).lstrip()
+    expected = [[cut(one_gap(t), one_gap(samples[language])) for language in model.languages] for t in texts]
+    assert model.phrases(*model.encode(texts)).tolist() == expected
+    assert model.predict(texts)[0] == ["latin", "signs", "signs", "latin", "und"]
+
+
+def test_languages_ignore_columns_named_like_their_results(spark):
+    docs = spark.createDataFrame([(1, "some words", "x", "zz", 9), (2, "ogni parola", "y", None, 9)], "doc_id int, text string, lang string, lang_pred string, score int")
+    got = identify_languages(docs, train(docs)).orderBy("doc_id").collect()
+    assert [(r.doc_id, r.lang_pred) for r in got] == [(1, "x"), (2, "y")] and all(0.5 < r.score <= 1 for r in got)
+
+
 def test_copies_and_common_openings_do_not_crowd_out_a_language(spark):
     # Made-up texts: one is there 300 times, and 300 more share its long opening.
     opening = "zzz yyy " * 30

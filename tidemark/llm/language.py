@@ -24,8 +24,8 @@ PIECE = 256
 GAP, STRANGE = 0, 1  # symbols: anything between words; a letter that no training text has
 
 
-def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings: row per state, state 0 the start, 0 for none."""
+def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
+    """The automaton of all substrings: each state's next states by symbol; state 0 is the start."""
     follow, link, length, last = [{}], [-1], [0], 0
     for s in symbols:
         new = len(follow)
@@ -50,11 +50,56 @@ def suffix_automaton(symbols: list[int], alphabet: int) -> np.ndarray:
                     at = link[at]
                 link[to] = link[new] = copy
         last = new
-    table = np.zeros((len(follow), alphabet), np.int32)
-    for state, to in enumerate(follow):
-        if to:
-            table[state, list(to)] = list(to.values())
-    return table
+    return follow
+
+
+class SparseRows:
+    """Rows with few filled cells each, laid over one another in one array.
+
+    A row's cells start at an offset where all of them fall on free places, so memory grows
+    with the filled cells and not with the alphabet. ``owner`` tells whose cell a place holds.
+    """
+
+    def __init__(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int, width: int):
+        """Cells in order of their rows; ``values`` are positive, since 0 stands for an empty cell."""
+        filled = np.bincount(rows, minlength=height)
+        room = 3 * len(rows) + 1
+        while not self._place(rows, columns, values, filled, room, width):
+            room *= 2
+
+    def _place(self, rows: np.ndarray, columns: np.ndarray, values: np.ndarray, filled: np.ndarray, room: int, width: int) -> bool:
+        """Try offsets for the fullest rows first; false if some row finds no room."""
+        draw = np.random.default_rng(0)
+        self.offset = np.zeros(len(filled), np.int32)
+        self.owner = np.full(room + width, -1, np.int32)
+        self.value = np.zeros(room + width, np.int32)
+        most = int(filled.max(initial=0))
+        while most:
+            least = most // 2 + 1
+            left = np.flatnonzero((filled[rows] >= least) & (filled[rows] <= most))
+            for _ in range(200):
+                if not len(left):
+                    break
+                self.offset[rows[left]] = draw.integers(0, room, len(filled))[rows[left]]
+                place = self.offset[rows[left]] + columns[left]
+                free = self.owner[place] < 0
+                first = np.zeros(len(left), bool)
+                first[np.unique(place, return_index=True)[1]] = True
+                clash = np.zeros(len(filled), bool)
+                clash[rows[left[~(free & first)]]] = True
+                fits = ~clash[rows[left]]
+                self.owner[place[fits]] = rows[left[fits]]
+                self.value[place[fits]] = values[left[fits]]
+                left = left[~fits]
+            if len(left):
+                return False
+            most = least - 1
+        return True
+
+    def get(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        """The cells' values, 0 where a cell is empty."""
+        place = self.offset[rows] + columns
+        return np.where(self.owner[place] == rows, self.value[place], 0)
 
 
 def have_letters(symbols: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -73,17 +118,18 @@ class LanguageModel:
         letters = sorted({c for text in samples.values() for c in text.lower() if c.isalpha()})
         self.symbol = {ord(c): i + 2 for i, c in enumerate(letters)}
         self.alphabet = len(letters) + 2
-        tables, self.roots, size = [], [], 0
-        for language in self.languages:
+        # The start of an automaton is left only when a phrase begins, so starts have full rows of their own.
+        self.first = np.zeros((len(samples), self.alphabet), np.int32)
+        cells, size = [np.zeros((3, 0), np.int32)], 1
+        for number, language in enumerate(self.languages):
             symbols, _ = self.encode([samples[language]])
-            table = suffix_automaton(symbols.tolist(), self.alphabet)
-            self.roots.append(size)
-            tables.append(np.where(table > 0, table + size, 0))
-            size += len(table)
-        # State 0 of the first automaton is its start, which no transition leads to, so 0 is free to mean "none".
-        # A last state without transitions stands for "between phrases".
-        self.between = size
-        self.table = np.concatenate([*tables, np.zeros((1, self.alphabet))]).astype(np.int32).ravel()
+            start, *others = suffix_automaton(symbols.tolist())
+            # State k of an automaton is numbered size + k - 1 among all; 0 is "between phrases" and has no cells.
+            self.first[number, list(start)] = np.array(list(start.values()), np.int32) + size - 1
+            own = np.array([(state, symbol, to - 1) for state, row in enumerate(others) for symbol, to in row.items()], np.int32)
+            cells.append(own.reshape(-1, 3).T + np.array([[size], [0], [size]], np.int32))
+            size += len(others)
+        self.follow = SparseRows(*np.concatenate(cells, axis=1), size, self.alphabet)
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts, each run of non-letters being one gap, and where each text starts."""
@@ -111,21 +157,19 @@ class LanguageModel:
         length = np.minimum(PIECE, starts[1:][text] - begin)
         order = np.argsort(-length, kind="stable")
         text, begin, length = text[order], begin[order], length[order]
-        roots = np.array(self.roots, np.int32)[:, None]
-        state = np.full((len(roots), len(text)), self.between, np.int32)
+        state = np.zeros((len(self.languages), len(text)), np.int32)
         found = np.zeros(state.shape, np.int32)
         active = np.searchsorted(-length, -np.arange(length[0] if len(length) else 0), side="left")
         for step, n in enumerate(active.tolist()):
             now = symbols[begin[:n] + step]
-            to = self.table[state[:, :n] * self.alphabet + now]
+            to = self.follow.get(state[:, :n], now)
             ended = to == 0
             if ended.any():
-                again = self.table[roots * self.alphabet + now]
                 # A symbol that the language lacks is a phrase of its own.
-                to = np.where(ended, np.where(again == 0, self.between, again), to)
+                to = np.where(ended, self.first[:, now], to)
                 found[:, :n] += ended
             state[:, :n] = to
-        total = np.zeros((len(counts), len(roots)), np.int64)
+        total = np.zeros((len(counts), len(self.languages)), np.int64)
         np.add.at(total, text, found.T)
         return total
 
