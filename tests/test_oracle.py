@@ -5,7 +5,7 @@ import os
 import pytest
 
 from compare import assert_same
-from tidemark.plans import history, jobs, quality, repairs, reports
+from tidemark.plans import history, jobs, quality, repairs, reports, summaries
 
 PAIRS = [
     (quality.batch_counts, quality.BATCH_COUNTS_SQL),
@@ -50,6 +50,7 @@ PAIRS = [
     (repairs.reprocess_quarantine_job, repairs.REPROCESSED_TABLE_SQL),
     (repairs.quarantine_retention, repairs.RETAINED_QUARANTINE_SQL),
     (repairs.quarantine_repairs, repairs.QUARANTINE_REPAIRS_SQL),
+    (summaries.load_forecast, summaries.LOAD_FORECAST_SQL),
 ]
 
 # Loads refuse a source that repeats a key; the odd tables repeat keys in every batch.
