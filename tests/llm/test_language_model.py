@@ -70,6 +70,24 @@ def test_each_context_spreads_a_probability_of_one():
         assert known.sum() + unknown[0] == pytest.approx(1)
 
 
+def test_rare_words_tell_what_follows(spark):
+    # Made-up texts of 2,000 rare pairs: the second word follows from the first alone.
+    draw = random.Random(3)
+    texts = [" ".join(f"the key{i} lock{i}" for i in draw.choices(range(2_000), k=40)) for _ in range(1_000)]
+    fitting = " ".join(f"the key{i} lock{i}" for i in range(40))
+    mixed = " ".join(f"the key{i} lock{39 - i}" for i in range(40))
+    got = scores(spark, [*texts, fitting, mixed], "doc_id < 1000")
+    assert got[1000].base_score == pytest.approx(got[1001].base_score)
+    assert got[1000].score > got[1001].score + 40
+
+
+def test_probabilities_after_a_rare_word_add_up_to_one():
+    chance = np.array([0.5, 0.2, 0.2, 0.1])
+    followed = np.array([0, 7, 1, 0])
+    assert lm.after_word(chance, followed, np.full(4, 8), np.full(4, 2)).sum() == pytest.approx(1)
+    assert lm.after_word(chance, np.zeros(4), np.zeros(4), np.zeros(4)) == pytest.approx(chance)
+
+
 def test_seating_follows_the_exact_distribution():
     guests, fresh, discount = 8, 1.5, 0.7
     # ways[t]: summed weights of all ways to seat the guests at t tables.

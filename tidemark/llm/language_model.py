@@ -1,14 +1,17 @@
 """A hierarchical Pitman-Yor language model over a whole corpus, and every text's probability.
 
-Tokens are words and one end per text. Common words are contexts: a token's restaurant
-belongs to the common word right before it; its parent to the nearest common word before
-it, however far; all parents share the root, which any word may enter and which keeps
-some probability for words never seen. Customers are training tokens. Each table that they
-fill in a restaurant sends one customer to its parent, and how many tables a word fills is
-sampled by Gibbs: the word's customers leave and are seated again, given all others.
+Tokens are words and one end per text. Every word is a context: a token's restaurant
+belongs to the word right before it; its parent to the nearest common word before it,
+however far; all parents share the root, which any word may enter and which keeps some
+probability for words never seen. Customers are training tokens. Each table that they
+fill in a common word's restaurant sends one customer to its parent, and how many tables
+a word fills is sampled by Gibbs: the word's customers leave and are seated again, given
+all others. In the many restaurants of rarer words, each word that follows fills one table,
+and the parents count all its customers. So these restaurants need no sampling, only the
+exact counts of the pairs.
 
 Given how many tables each restaurant has in all, words don't depend on each other. So
-words are dealt to groups, which seat their own. A block of texts sends each group the
+words are dealt to groups, which seat their own and count what follows them. A block of texts sends each group the
 words and contexts that it has, counted in advance, and gets their values back. Words so
 frequent that they would fill a group are counted in one small matrix instead.
 """
@@ -17,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,15 +34,15 @@ from tidemark.llm.words import word_hashes
 END = np.uint64(1)
 BLOCK_BYTES = 8 << 20
 GROUP_TOKENS = 1_500_000
-#: Shares of all training tokens from which a word is a context (at most 250), or is counted in the matrix (at most 10,000).
+#: Shares of all training tokens from which a word is common, so that its restaurants are sampled (at most 250), or is counted in the matrix (at most 10,000).
 CONTEXT_SHARE, FREQUENT_SHARE = 1 / 250, 1 / 10_000
 #: Discounts and strengths of the root, the parents and the restaurants below them.
 DISCOUNT, STRENGTH = (0.6, 0.7, 0.8), (1.0, 10.0, 10.0)
 WARM_UP, SAMPLES = 4, 4
 
 BLOCK_DDL = "block long, doc_id array<long>, learn binary, ends binary, words binary, counts binary, tokens binary, trained long"
-PIECE_DDL = "part long, block long, words array<long>, sizes array<int>, contexts array<short>, counts array<int>"
-VALUE_DDL = "part long, block long, own array<float>, parent array<float>, root array<float>, seen array<long>, tables array<double>"
+PIECE_DDL = "part long, block long, words array<long>, sizes array<int>, contexts binary, counts binary, fans array<int>, next binary, times binary"
+VALUE_DDL = "part long, block long, own binary, parent binary, root binary, seen binary, followed binary, kinds binary, tables array<double>"
 
 
 def _names(ddl: str) -> list[str]:
@@ -54,7 +58,27 @@ def _flat(column: pa.ChunkedArray) -> np.ndarray:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return pa.compress(np.ascontiguousarray(values).tobytes(), codec="zstd", asbytes=True)
+    """Compressed numbers, all first bytes before all second ones, after their size."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
+    return values.nbytes.to_bytes(8, "little") + pa.compress(planes.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _packs(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return pa.array([_packed(values[a:b]) for a, b in pairwise(bounds.tolist())], pa.binary())
+
+
+def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *[_unpacked(data, kind) for data in column.to_pylist()]])
+
+
+def _edges(pieces: pa.Table, sizes: str, by_word: np.ndarray) -> np.ndarray:
+    """Where each piece starts among the entries of all, of which each word has as many as ``sizes`` says."""
+    return np.concatenate([[0], np.cumsum(_flat(pieces[sizes]), dtype=np.int64)])[by_word]
 
 
 @dataclass
@@ -69,8 +93,8 @@ class Block:
     @staticmethod
     def read(row: dict) -> Block:
         ends = np.frombuffer(row["ends"], np.int64)
-        tokens = np.frombuffer(pa.decompress(row["tokens"], int(ends[-1]) * 4, codec="zstd", asbytes=True), np.int32)
-        return Block(np.frombuffer(row["learn"], bool), ends, np.frombuffer(row["words"], np.uint64), tokens)
+        words, back = np.unique(np.frombuffer(row["words"], np.uint64), return_inverse=True)
+        return Block(np.frombuffer(row["learn"], bool), ends, words, back[_unpacked(row["tokens"], np.int32)].astype(np.int32))
 
     def trained(self) -> np.ndarray:
         """Which tokens the model learns from."""
@@ -91,6 +115,16 @@ class Block:
         pairs, entry = np.unique(self.tokens.astype(np.int64) * width + self.contexts(common), return_inverse=True)
         return pairs // width, pairs % width, entry
 
+    def pairs(self, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The block's different pairs of a word that isn't common and the token after it, and which of them each token ends, or -1."""
+        before = np.concatenate([[0], self.tokens[:-1]]).astype(np.int64)
+        after = _place(common, self.words)[before] < 0
+        after[np.concatenate([[0], self.ends[:-1]])] = False
+        pairs, found = np.unique(before[after] * len(self.words) + self.tokens[after], return_inverse=True)
+        entry = np.full(len(self.tokens), -1)
+        entry[after] = found
+        return pairs // len(self.words), pairs % len(self.words), entry
+
 
 def _place(table: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Place of each value in a sorted table, or -1."""
@@ -110,7 +144,10 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             inner[ends - 1] = False
             tokens = np.full(ends[-1], END)
             tokens[inner] = hashes
-            words, tokens = np.unique(tokens, return_inverse=True)
+            words, tokens, often = np.unique(tokens, return_inverse=True, return_counts=True)
+            # Frequent words get small numbers, which take less room.
+            order = np.argsort(-often, kind="stable")
+            words, tokens = words[order], np.argsort(order)[tokens]
             learn = np.asarray(part.column("learn"))
             block = Block(learn, ends, words, tokens.astype(np.int32))
             counts = np.bincount(tokens[block.trained()], minlength=len(words))
@@ -218,6 +255,22 @@ def seat_words(word: np.ndarray, context: np.ndarray, counts: np.ndarray, words:
     return Seating(own, (customers - DISCOUNT[1] * tables)[of], np.bincount(dish, tables, words), by_room)
 
 
+# -- pairs with rarer words -------------------------------------------------------
+
+
+def count_followers(first: np.ndarray, follower: np.ndarray, times: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each pair occurs in all blocks, and how many different tokens follow each word."""
+    pairs, of = np.unique(first << 32 | follower, return_inverse=True)
+    total = np.bincount(of, times, len(pairs)).astype(np.int64)
+    return total[of], np.bincount(pairs[total > 0] >> 32, minlength=words)
+
+
+def after_word(chance: np.ndarray, followed: np.ndarray, guests: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Probabilities in the restaurants of rarer words, from those of their parents (``chance``)."""
+    own = np.maximum(followed - DISCOUNT[2], 0)
+    return (own + (STRENGTH[2] + DISCOUNT[2] * kinds) * chance) / (STRENGTH[2] + guests)
+
+
 # -- the model ------------------------------------------------------------------
 
 
@@ -237,24 +290,32 @@ class Model:
     tables: np.ndarray | None = None
 
     def pieces(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each block's less frequent words with their contexts and counts, by group."""
+        """Each block's words by group: the less frequent with their contexts and counts, all but the common with the tokens after them.
+
+        Such a token is a frequent word's number, or 31 bits of its hash, which tell it from others after the same word.
+        """
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block.read(row)
                 word, context, entry = block.entries(self.common)
                 counts = np.bincount(entry[block.trained()], minlength=len(word))
-                rare = _place(self.frequent, block.words) < 0
-                mine = rare[word]
-                words, sizes = block.words[rare], np.bincount(word, minlength=len(rare))[rare]
+                first, follower, pair = block.pairs(self.common)
+                times = np.bincount(pair[block.trained() & (pair >= 0)], minlength=len(first))
+                place, sent = _place(self.frequent, block.words), _place(self.common, block.words) < 0
+                mine = (place < 0)[word]
+                names = np.where(place < 0, block.words.astype(np.uint32) | np.uint32(1 << 31), place).astype(np.uint32)
+                words = block.words[sent]
+                sizes, fans = (np.bincount(x, minlength=len(sent))[sent] for x in (word[mine], first))
                 part = ((words >> np.uint64(32)) * np.uint64(self.groups) >> np.uint64(32)).astype(np.int64)
                 cuts = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]) if len(part) else np.zeros(1, np.int64)
-                edges = np.concatenate([[0], np.cumsum(sizes)])[cuts]
-                lists = [_lists(words.view(np.int64), cuts), _lists(sizes.astype(np.int32), cuts), _lists(context[mine].astype(np.int16), edges), _lists(counts[mine].astype(np.int32), edges)]
-                yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, row["block"])), *lists], _names(PIECE_DDL))
+                edges, ends = (np.concatenate([[0], np.cumsum(x)])[cuts] for x in (sizes, fans))
+                lists = [_lists(words.view(np.int64), cuts), _lists(sizes.astype(np.int32), cuts), _packs(context[mine].astype(np.int16), edges), _packs(counts[mine].astype(np.int32), edges)]
+                after = [_lists(fans.astype(np.int32), cuts), _packs(names[follower], ends), _packs(times.astype(np.int32), ends)]
+                yield pa.RecordBatch.from_arrays([pa.array(part[cuts[:-1]]), pa.array(np.full(len(cuts) - 1, row["block"])), *lists, *after], _names(PIECE_DDL))
 
     def seat_group(self, pieces: pa.Table) -> pa.Table:
         """Seat one group's words, and give every block the values of its entries."""
-        sizes, context, counts = _flat(pieces["sizes"]), _flat(pieces["contexts"]).astype(np.int64), _flat(pieces["counts"])
+        sizes, context, counts = _flat(pieces["sizes"]), _joined(pieces["contexts"], np.int16).astype(np.int64), _joined(pieces["counts"], np.int32)
         words, same = np.unique(_flat(pieces["words"]), return_inverse=True)
         word = np.repeat(same, sizes)
         seen = np.bincount(word, counts, len(words)).astype(np.int64)
@@ -262,11 +323,12 @@ class Model:
         part = pieces["part"][0].as_py()
         scale = max(1.0, (self.words - len(self.frequent)) / known)
         result = seat_words(word, context, counts, len(words), len(self.common), self.guests, np.zeros(2 * len(self.common) + 2), scale, [1, part])
+        followed, kinds = count_followers(np.repeat(same, _flat(pieces["fans"])), _joined(pieces["next"], np.uint32), _joined(pieces["times"], np.int32), len(words))
         by_word = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(pieces["words"]).to_numpy())])
-        by_entry = np.concatenate([[0], np.cumsum(pa.compute.list_value_length(pieces["contexts"]).to_numpy())])
+        by_entry, by_pair = _edges(pieces, "sizes", by_word), _edges(pieces, "fans", by_word)
         tables = pa.array([result.tables] + [None] * (len(pieces) - 1), pa.list_(pa.float64()))
-        lists = [_lists(result.own.astype(np.float32), by_entry), _lists(result.parent.astype(np.float32), by_entry), _lists(result.root[same].astype(np.float32), by_word), _lists(seen[same], by_word)]
-        return pa.Table.from_arrays([pieces["part"], pieces["block"], *lists, tables], _names(VALUE_DDL))
+        values = [_packs(result.own.astype(np.float32), by_entry), _packs(result.parent.astype(np.float32), by_entry), _packs(result.root[same].astype(np.float32), by_word), _packs(seen[same], by_word)]
+        return pa.Table.from_arrays([pieces["part"], pieces["block"], *values, _packs(followed, by_pair), _packs(kinds[same], by_word), tables], _names(VALUE_DDL))
 
     def count_frequent(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Training tokens by frequent word and context; the last line of the matrix counts all other words."""
@@ -318,11 +380,17 @@ class Model:
         values = values.sort_by("part")
         root, seen = np.zeros(len(place)), np.zeros(len(place), np.int64)
         own, parent = np.zeros(len(word)), np.zeros(len(word))
-        root[rare], seen[rare] = _flat(values["root"]), _flat(values["seen"])
-        own[mine], parent[mine] = _flat(values["own"]), _flat(values["parent"])
+        kinds, sent = np.zeros(len(place), np.int64), _place(self.common, block.words) < 0
+        kinds[sent] = _joined(values["kinds"], np.int64)
+        root[sent], seen[sent] = _joined(values["root"], np.float32), _joined(values["seen"], np.int64)
+        own[mine], parent[mine] = _joined(values["own"], np.float32), _joined(values["parent"], np.float32)
         root[~rare], seen[~rare] = self.values[2][place[~rare]], self.frequent_counts[place[~rare]]
         own[~mine], parent[~mine] = (v[place[word[~mine]], context[~mine]] for v in self.values[:2])
-        logs = np.log10(self.chances(context, own, parent, root[word]))[entry]
+        chance = self.chances(context, own, parent, root[word])[entry]
+        first, _, pair = block.pairs(self.common)
+        after, pair = pair >= 0, pair[pair >= 0]
+        chance[after] = after_word(chance[after], _joined(values["followed"], np.int64)[pair], seen[first[pair]], kinds[first[pair]])
+        logs = np.log10(chance)
         base = np.log10((seen + 0.5) / (self.tokens + 0.5 * (self.words + 1)))[block.tokens]
         starts = np.concatenate([[0], block.ends[:-1]])
         sums = [np.add.reduceat(x, starts) for x in ((seen > 0)[block.tokens].astype(np.int64), base, logs)]
@@ -373,7 +441,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     for place, n in values.select(F.posexplode("tables").alias("place", "n")).groupBy("place").agg(F.sum("n")).collect():
         tables[place] = n
     model.seat_frequent(tables)
-    return blocks.groupBy("block").cogroup(values.drop("tables").groupBy("block")).applyInArrow(lambda block, found: model.score(block, found), SCORE_DDL)
+    return blocks.drop("counts", "trained").groupBy("block").cogroup(values.drop("tables").groupBy("block")).applyInArrow(lambda block, found: model.score(block, found), SCORE_DDL)
 
 
 def scored_documents(spark: SparkSession, tables: str) -> DataFrame:
