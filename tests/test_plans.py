@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.functions.rules import DEFAULT_RULES, not_null
 from tidemark.operators import history as h
 from tidemark.operators import validate
-from tidemark.plans.ingest import publish_landing
+from tidemark.plans.ingest import apply_landing, publish_landing
 from tidemark.sources.site import Site
 from tidemark.sources.tables import read_table
 
@@ -57,3 +58,15 @@ def test_only_the_batches_asked_for_are_read(spark, data_root, scratch_dir):
     finally:
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     assert wanted in scan.split("PartitionFilters")[1].split("PushedFilters")[0]
+
+
+def test_replayed_commits_are_written_without_another_shuffle(spark, scratch_dir, monkeypatch):
+    landing = spark.sql("""
+        select format_string('2024030%d000000', b) as batch_id, 'partial' as load_type, id, 'Ann' as name, b as age,
+               timestamp'2024-03-01' as batch_ts, timestamp'2024-03-01' as landed_at
+        from (select explode(sequence(1L, 3L)) as b), (select id from range(50))""")
+    site = Site(spark, f"{scratch_dir}/site")
+    site.bootstrap(spark.createDataFrame([], site.schema))
+    monkeypatch.setattr(type(landing), "repartitionByRange", lambda *_: pytest.fail("the feed is shuffled"))
+    apply_landing(site, landing)
+    assert [r["count"] for r in site.feed().groupBy("_commit_version").count().orderBy("_commit_version").collect()] == [50, 100, 100]
