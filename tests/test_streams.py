@@ -1,6 +1,7 @@
 """Streaming jobs resume from their checkpoints and equal the batch results."""
 
 import os
+import re
 import tempfile
 from collections import Counter
 
@@ -12,7 +13,8 @@ from tidemark.operators import history as h
 from tidemark.operators import profile
 from tidemark.operators.replay import ARRIVAL_ORDER, replay
 from tidemark.plans import jobs
-from tidemark.sources.landing import TableLandingZone
+from tidemark.operators.validate import real_batches
+from tidemark.sources.landing import TableLandingZone, store_by_batch
 from tidemark.sources.site import Site
 from tidemark.sources.tables import SCHEMAS, read_table
 from tidemark.streaming import jobs as streams
@@ -141,6 +143,20 @@ def test_quality_stream_reads_a_table_stored_as_a_folder(spark, data_root, scrat
     assert bag(jobs.landing_quality_stream(spark, scratch_dir)) == bag(jobs.landing_quality_stream(spark, tables))
 
 
+def test_a_stored_batch_is_read_from_its_own_folder(spark, scratch_dir):
+    landing = spark.sql("""
+        select batch_id, load_type, id, if(id = 3, null, 'Ann') as name, 30L as age, timestamp'2024-03-01' as batch_ts, timestamp'2024-03-02' as landed_at
+        from values ('20240301000000', 'full'), ('20240302000000', 'partial'), ('_tmp', 'partial') as b(batch_id, load_type), (select id from range(5))""")
+    zone = store_by_batch(landing, f"{scratch_dir}/landing")
+    assert bag(zone.frame()) == bag(real_batches(landing))
+    for load_type, batch_id in [tuple(r) for r in real_batches(landing).select("load_type", "batch_id").distinct().collect()]:
+        batch = zone.read_batch(load_type, batch_id)
+        assert bag(batch) == bag(TableLandingZone(landing).read_batch(load_type, batch_id))
+        plan = batch._jdf.queryExecution().executedPlan().toString()
+        filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+        assert re.search(r"load_type#\d+ = ", filters) and re.search(r"batch_id#\d+ = ", filters)
+
+
 def test_one_batch_per_trigger_in_order_of_arrival(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     landing = read_table(spark, tables, "landing").filter("batch_id between '20240306000000' and '20240307000000'")

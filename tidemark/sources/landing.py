@@ -70,6 +70,13 @@ class TableLandingZone:
         return rows
 
 
+def store_by_batch(landing: DataFrame, path: str) -> TableLandingZone:
+    """Store the real batches of a landing table in one folder each, so that taking in a batch reads no other."""
+    rows = landing.filter(is_batch_id("batch_id"))
+    rows.write.option("compression", "zstd").partitionBy("load_type", "batch_id").parquet(path)
+    return TableLandingZone(landing.sparkSession.read.schema(landing.schema).parquet(path).select(*landing.columns))
+
+
 class FolderLandingZone:
     """The lander's layout: ``<root>/<batch id>/*.parquet``, one root per load type."""
 
