@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.rules import DEFAULT_RULES, not_null
 from tidemark.operators import history as h
 from tidemark.operators import validate
+from tidemark.operators.known_history import history_as_known
 from tidemark.plans.ingest import apply_landing, publish_landing
 from tidemark.sources.site import Site
 from tidemark.sources.tables import read_table
@@ -70,3 +71,13 @@ def test_replayed_commits_are_written_without_another_shuffle(spark, scratch_dir
     monkeypatch.setattr(type(landing), "repartitionByRange", lambda *_: pytest.fail("the feed is shuffled"))
     apply_landing(site, landing)
     assert [r["count"] for r in site.feed().groupBy("_commit_version").count().orderBy("_commit_version").collect()] == [50, 100, 100]
+
+
+def test_known_history_without_overtaken_commits_needs_no_python(spark):
+    feed = spark.sql("""
+        select id, 'Ann' as name, v as age, timestamp'2024-03-01' + make_interval(0, 0, 0, cast(v as int)) as batch_ts,
+               'insert' as _change_type, v as _commit_version, timestamp'2024-04-01' as _commit_timestamp
+        from (select explode(sequence(1L, 3L)) as v), (select id from range(5))""")
+    known = history_as_known(feed)
+    assert "Arrow" not in plan_text(known)
+    assert known.count() == 25  # two versions of each id are believed open, then ended; the third stays open
