@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.rules import DEFAULT_RULES, not_null
 from tidemark.operators import history as h
 from tidemark.operators import validate
+from tidemark.operators.history_fold import state_from_events
 from tidemark.operators.known_history import history_as_known
 from tidemark.plans.ingest import apply_landing, publish_landing
 from tidemark.sources.site import Site
@@ -73,6 +74,14 @@ def test_replayed_commits_are_written_without_another_shuffle(spark, scratch_dir
     assert [r["count"] for r in site.feed().groupBy("_commit_version").count().orderBy("_commit_version").collect()] == [50, 100, 100]
 
 
+def test_history_sorts_the_events_of_a_key_once(spark, data_root):
+    feed = read_table(spark, os.path.join(data_root, "sf0.001"), "change_feed")
+    for df in (h.scd2_history(feed), state_from_events(h.classify_changes(feed), ["id"], ["name", "age"])):
+        text = plan_text(df)
+        assert "SortAggregate" not in text and "Join" not in text.replace("BroadcastHashJoin", "")
+        assert text.split("== Initial Plan ==")[-1].count("Sort [id") == 1
+
+
 def test_known_history_without_overtaken_commits_needs_no_python(spark):
     feed = spark.sql("""
         select id, 'Ann' as name, v as age, timestamp'2024-03-01' + make_interval(0, 0, 0, cast(v as int)) as batch_ts,
