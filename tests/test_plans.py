@@ -10,6 +10,7 @@ from tidemark.operators import history as h
 from tidemark.operators import validate
 from tidemark.operators.history_fold import state_from_events
 from tidemark.operators.known_history import history_as_known
+from tidemark.operators.profile import batch_quality_trend
 from tidemark.plans.ingest import apply_landing, publish_landing
 from tidemark.sources.site import Site
 from tidemark.sources.tables import read_table
@@ -82,6 +83,12 @@ def test_history_sorts_the_events_of_a_key_once(spark, data_root):
         assert text.split("== Initial Plan ==")[-1].count("Sort [id") == 1
 
 
+def test_quality_figures_count_ids_without_sorting_the_rows(spark, data_root):
+    landing = read_table(spark, os.path.join(data_root, "sf0.001"), "landing")
+    by_id = [line for line in plan_text(batch_quality_trend(landing)).splitlines() if ", id#" in line and "Aggregate(" in line]
+    assert by_id and all("HashAggregate" in line for line in by_id)
+
+
 def test_known_history_without_overtaken_commits_needs_no_python(spark):
     feed = spark.sql("""
         select id, 'Ann' as name, v as age, timestamp'2024-03-01' + make_interval(0, 0, 0, cast(v as int)) as batch_ts,
